@@ -1,0 +1,19 @@
+"""Size-checked broadcasts.
+
+A side is broadcast only after counting at most ``max_rows + 1`` of its rows;
+beyond the bound the plain join is kept, and the planner (with adaptive
+execution) chooses a shuffle join and splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SMALL_TABLE_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
