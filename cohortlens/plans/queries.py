@@ -17,6 +17,7 @@ from cohortlens.operators import screens as SC
 from cohortlens.operators import segments as S
 from cohortlens.operators import sessions as SS
 from cohortlens.plans.inputs import Inputs
+from cohortlens.plans.storage import run_folder, write_table
 from cohortlens.spec import DEFAULT_SPEC
 
 # Typing and exclusion
@@ -50,6 +51,14 @@ def failed_attempt_segment(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs.load(spark, folder).segment
 
 
+def build_failed_attempt_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the failed-attempt segment as a table of ``user_id`` and return the written table.
+
+    Later jobs over the segment read this table instead of rebuilding it from the log.
+    """
+    return write_table(Inputs.load(spark, folder).segment, run_folder(spark, "failed_attempt_segment"))
+
+
 def segment_size_by_month(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs.load(spark, folder)
     return S.segment_size_by_month(i.kept, i.tables.owned_events, i.spec)
