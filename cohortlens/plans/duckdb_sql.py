@@ -140,7 +140,7 @@ DURATIONS = (
 )
 TOTALS = (
     "totals AS (SELECT user_id, CAST(sum(m) AS BIGINT) AS total_minutes FROM (SELECT user_id, session_id, "
-    "date_sub('minute', min(ts), max(ts)) AS m FROM seg_rows GROUP BY user_id, session_id) GROUP BY user_id)"
+    "date_sub('minute', min(ts), max(ts)) AS m FROM seg_rows GROUP BY user_id, session_id) GROUP BY user_id)",
 )
 ATTEMPT_SESSIONS_SQL = _with(*BASE_NO_CATCH_ALL, ATTEMPT_IDS) + "SELECT session_id FROM attempt_ids"
 ATTEMPT_SESSION_DURATIONS_SQL = _with(*BASE_NO_CATCH_ALL, *DURATIONS) + "SELECT user_id, minutes FROM durations"
@@ -250,3 +250,17 @@ SEGMENT_SUMMARY_SQL = SEGMENT_SUMMARY_SQL.replace(
     "EXCEPT SELECT owner_id FROM owned_events WHERE owner_id IS NOT NULL)",
     1,
 )
+
+INGEST_USER_ACTIONS_SQL = _with(TYPED) + (
+    "SELECT action_id, min(user_id) AS user_id, min(session_id) AS session_id, min(app_version) AS app_version, "
+    "min(screen_name) AS screen_name, min(interaction) AS interaction, min(ts) AS ts, "
+    "min(received_at) AS received_at, count(*) AS n_copies FROM typed GROUP BY action_id"
+)
+INGEST_OWNED_EVENTS_SQL = "SELECT DISTINCT event_id, owner_id, title, status, created_at FROM owned_events"
+QUARANTINE_BAD_TIMES_SQL = _with(TYPED) + "SELECT DISTINCT action_id, user_id, created_at FROM typed WHERE ts IS NULL"
+SESSION_FACTS_SQL = _with(TYPED, KEPT) + (
+    "SELECT user_id, session_id, min(ts) AS first_ts, max(ts) AS last_ts, "
+    "date_sub('minute', min(ts), max(ts)) AS minutes, count(DISTINCT action_id) AS n_actions, "
+    f"count(DISTINCT app_version) AS n_versions, coalesce(bool_or(interaction = '{PRESS}'), false) AS has_attempt "
+    "FROM kept GROUP BY user_id, session_id"
+)
