@@ -264,3 +264,8 @@ SESSION_FACTS_SQL = _with(TYPED, KEPT) + (
     f"count(DISTINCT app_version) AS n_versions, coalesce(bool_or(interaction = '{PRESS}'), false) AS has_attempt "
     "FROM kept GROUP BY user_id, session_id"
 )
+LIVE_HOURLY_ATTEMPTS_SQL = _with(TYPED, KEPT) + (
+    "SELECT date_trunc('hour', ts) AS hour, app_version, count(DISTINCT action_id) AS n_presses, "
+    f"count(DISTINCT user_id) AS n_users FROM kept WHERE ts IS NOT NULL AND interaction = '{PRESS}' "
+    "GROUP BY 1, 2"
+)
