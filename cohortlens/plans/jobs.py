@@ -7,10 +7,13 @@ session's shared checkpoint folder, and returns the written table read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import actions as A
+from cohortlens.operators import churn as CH
 from cohortlens.operators import activity as M
 from cohortlens.operators import referrals as RF
 from cohortlens.operators import reports as R
@@ -146,3 +149,28 @@ def rule_segments(spark: SparkSession, folder: str) -> DataFrame:
         ("attempted", F.col("n_attempts") > 0),
     ]
     return S.user_segments(profile, rules)
+
+
+CHURN_CUTOFF = dt.date(2022, 12, 1)
+
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each kept user (but the catch-all account) for not coming back from December on.
+
+    Learned at the November cutoff from whether users returned in November,
+    then applied to activity before December.
+    """
+    i = Inputs.load(spark, folder)
+    return CH.churn_scores(i.kept, i.tables.owned_events, CHURN_CUTOFF, i.spec)
+
+
+def behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven k-means clusters of kept users over session, screen and attempt features of the whole log."""
+    i = Inputs.load(spark, folder)
+    kept = i.kept
+    last = kept.agg(F.max("ts")).first()[0]
+    cutoff = (last.date() if last else dt.date.today()) + dt.timedelta(days=1)
+    features = CH.activity_features(kept, i.tables.owned_events, cutoff, i.spec).join(
+        CH.screen_features(kept, i.spec), "user_id"
+    )
+    return CH.behaviour_clusters(features, k=7)
