@@ -41,14 +41,16 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
 def fold_copies(typed: DataFrame) -> DataFrame:
     """One row per ``action_id``: its values, the earliest ``received_at`` and ``n_copies`` stored rows.
 
+    Copies normally agree in every column but ``received_at``. Should they
+    not, the values of the earliest delivery win (then the least values, NULLs
+    first), so the fold is deterministic and the same in any batch order.
     ``typed`` may already carry ``n_copies`` (a folded table); counts are then summed.
     """
     copies = F.col("n_copies") if "n_copies" in typed.columns else F.lit(1).cast("long")
-    return typed.groupBy("action_id").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in [*ACTION_FIELDS, "ts"]],
-        F.min("received_at").alias("received_at"),
-        F.sum(copies).cast("long").alias("n_copies"),
-    ).select(*FOLDED_COLUMNS)
+    first = F.min(F.struct("received_at", *ACTION_FIELDS, "ts")).alias("first")
+    folded = typed.groupBy("action_id").agg(first, F.sum(copies).cast("long").alias("n_copies"))
+    return folded.select("action_id", *[F.col(f"first.{c}").alias(c) for c in [*ACTION_FIELDS, "ts", "received_at"]],
+                         "n_copies").select(*FOLDED_COLUMNS)
 
 
 def one_row_per_action(df: DataFrame) -> DataFrame:

@@ -252,9 +252,10 @@ SEGMENT_SUMMARY_SQL = SEGMENT_SUMMARY_SQL.replace(
 )
 
 INGEST_USER_ACTIONS_SQL = _with(TYPED) + (
-    "SELECT action_id, min(user_id) AS user_id, min(session_id) AS session_id, min(app_version) AS app_version, "
-    "min(screen_name) AS screen_name, min(interaction) AS interaction, min(ts) AS ts, "
-    "min(received_at) AS received_at, count(*) AS n_copies FROM typed GROUP BY action_id"
+    "SELECT action_id, user_id, session_id, app_version, screen_name, interaction, ts, received_at, n_copies FROM ("
+    "SELECT *, count(*) OVER (PARTITION BY action_id) AS n_copies, row_number() OVER (PARTITION BY action_id "
+    "ORDER BY received_at, user_id NULLS FIRST, session_id NULLS FIRST, app_version NULLS FIRST, "
+    "screen_name NULLS FIRST, interaction NULLS FIRST, ts NULLS FIRST) AS r FROM typed) WHERE r = 1"
 )
 INGEST_OWNED_EVENTS_SQL = "SELECT DISTINCT event_id, owner_id, title, status, created_at FROM owned_events"
 QUARANTINE_BAD_TIMES_SQL = _with(TYPED) + "SELECT DISTINCT action_id, user_id, created_at FROM typed WHERE ts IS NULL"
