@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # minute and second, separated by '-', ' ' and ':'.
 CLIENT_TIME_PATTERN = r"^\s*(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2})"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,7 +47,7 @@ def whole_seconds(start: Column | str, end: Column | str) -> Column:
 
 def epoch_seconds(ts: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a wall-clock time, reading it as UTC."""
-    return _elapsed(_EPOCH, ts, "second")
+    return _elapsed(F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), ts, "second")
 
 
 def day_of(ts: Column | str) -> Column:
