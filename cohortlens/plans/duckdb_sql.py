@@ -270,3 +270,109 @@ LIVE_HOURLY_ATTEMPTS_SQL = _with(TYPED, KEPT) + (
     f"count(DISTINCT user_id) AS n_users FROM kept WHERE ts IS NOT NULL AND interaction = '{PRESS}' "
     "GROUP BY 1, 2"
 )
+
+# Log-wide metrics over kept rows with a readable time.
+TIMED = "timed AS (SELECT * FROM kept WHERE ts IS NOT NULL)"
+
+
+def _active(grain: str) -> str:
+    return _with(TYPED, KEPT, TIMED) + (
+        f"SELECT CAST(date_trunc('{grain}', ts) AS DATE) AS period, count(DISTINCT user_id) AS n_users "
+        "FROM timed GROUP BY 1"
+    )
+
+
+DAILY_ACTIVE_USERS_SQL = _active("day")
+WEEKLY_ACTIVE_USERS_SQL = _active("week")
+MONTHLY_ACTIVE_USERS_SQL = _active("month")
+
+
+def _retention(grain: str) -> str:
+    step = "(date_diff('week', c.cohort_period, a.period))" if grain == "week" else (
+        "(date_diff('month', c.cohort_period, a.period))"
+    )
+    return _with(
+        TYPED,
+        KEPT,
+        TIMED,
+        f"act AS (SELECT DISTINCT user_id, CAST(date_trunc('{grain}', ts) AS DATE) AS period FROM timed)",
+        "cohort AS (SELECT user_id, min(period) AS cohort_period FROM act GROUP BY user_id)",
+        "sizes AS (SELECT cohort_period, count(*) AS size FROM cohort GROUP BY 1)",
+        f"cells AS (SELECT c.cohort_period, {step} AS period_index, count(*) AS n_users FROM act a "
+        "JOIN cohort c USING (user_id) GROUP BY 1, 2)",
+    ) + (
+        f"SELECT cohort_period, CAST(period_index AS BIGINT) AS period_index, n_users, "
+        f"{ratio('n_users', 'size', 4)} AS rate FROM cells JOIN sizes USING (cohort_period)"
+    )
+
+
+WEEKLY_RETENTION_SQL = _retention("week")
+MONTHLY_RETENTION_SQL = _retention("month")
+
+
+def _churn(grain: str) -> str:
+    nxt = "a.period + INTERVAL 7 DAY" if grain == "week" else "a.period + INTERVAL 1 MONTH"
+    return _with(
+        TYPED,
+        KEPT,
+        TIMED,
+        f"act AS (SELECT DISTINCT user_id, CAST(date_trunc('{grain}', ts) AS DATE) AS period FROM timed)",
+        f"flags AS (SELECT a.period, a.user_id, EXISTS (SELECT 1 FROM act b WHERE b.user_id = a.user_id "
+        f"AND b.period = CAST({nxt} AS DATE)) AS back FROM act a)",
+    ) + (
+        "SELECT period, count(*) AS n_active, count_if(NOT back) AS n_churned, "
+        f"{ratio('count_if(NOT back)', 'count(*)', 4)} AS rate FROM flags "
+        "WHERE period < (SELECT max(period) FROM act) GROUP BY period"
+    )
+
+
+WEEKLY_CHURN_SQL = _churn("week")
+MONTHLY_CHURN_SQL = _churn("month")
+
+CONVERSION_FUNNEL_SQL = _with(
+    TYPED,
+    KEPT,
+    "s1 AS (SELECT DISTINCT user_id FROM kept)",
+    f"s2 AS (SELECT DISTINCT user_id FROM kept WHERE {IN_VERSION} AND screen_name = '{SCREEN}' "
+    f"AND interaction = '{PRESS}')",
+    "s3 AS (SELECT user_id FROM s2 WHERE user_id IN (SELECT owner_id FROM owned_events WHERE owner_id IS NOT NULL))",
+    "c AS (SELECT (SELECT count(*) FROM s1) AS n1, (SELECT count(*) FROM s2) AS n2, (SELECT count(*) FROM s3) AS n3)",
+) + (
+    "SELECT 'active' AS step, CAST(1 AS BIGINT) AS step_index, n1 AS n_users, CAST(NULL AS DOUBLE) AS rate FROM c "
+    f"UNION ALL SELECT 'attempted', 2, n2, {ratio('n2', 'n1', 4)} FROM c "
+    f"UNION ALL SELECT 'owns_outcome', 3, n3, {ratio('n3', 'n2', 4)} FROM c"
+)
+
+DAILY_INTERACTIVITY_SQL = _with(
+    TYPED,
+    KEPT,
+    TIMED,
+    "acts AS (SELECT DISTINCT ON (action_id) * FROM timed ORDER BY action_id, received_at)",
+    "d AS (SELECT CAST(ts AS DATE) AS day, count(DISTINCT user_id) AS n_users, "
+    "count(DISTINCT (user_id, coalesce(session_id, '<none>'), session_id IS NULL)) AS n_sessions, "
+    "count_if(interaction IS NOT NULL AND interaction <> '') AS n_interactions FROM acts GROUP BY 1)",
+) + (
+    f"SELECT day, n_users, n_sessions, n_interactions, {ratio('n_interactions', 'n_users', 4)} AS per_user, "
+    f"{ratio('n_interactions', 'n_sessions', 4)} AS per_session FROM d"
+)
+
+NEW_VS_RETURNING_DAILY_SQL = _with(
+    TYPED,
+    KEPT,
+    TIMED,
+    "days AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM timed)",
+    "firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY 1)",
+) + (
+    "SELECT day, count(*) AS n_users, count_if(day = first_day) AS n_new, count_if(day <> first_day) AS n_returning "
+    "FROM days JOIN firsts USING (user_id) GROUP BY day"
+)
+
+DAILY_STICKINESS_SQL = _with(
+    TYPED,
+    KEPT,
+    TIMED,
+    "days AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM timed)",
+    "dau AS (SELECT day, count(*) AS dau FROM days GROUP BY day)",
+    "mau AS (SELECT d.day, count(DISTINCT u.user_id) AS mau FROM dau d JOIN days u "
+    "ON u.day BETWEEN d.day - INTERVAL 29 DAY AND d.day GROUP BY d.day)",
+) + f"SELECT day, dau, mau, {ratio('dau', 'mau', 4)} AS ratio FROM dau JOIN mau USING (day)"

@@ -37,6 +37,17 @@ CASES = {
     "screen_time_share": (Q.screen_time_share, SQL.SCREEN_TIME_SHARE_SQL),
     "potential_power_users": (Q.potential_power_users, SQL.POTENTIAL_POWER_USERS_SQL),
     "segment_summary": (Q.segment_summary, SQL.SEGMENT_SUMMARY_SQL),
+    "daily_active_users": (Q.daily_active_users, SQL.DAILY_ACTIVE_USERS_SQL),
+    "weekly_active_users": (Q.weekly_active_users, SQL.WEEKLY_ACTIVE_USERS_SQL),
+    "monthly_active_users": (Q.monthly_active_users, SQL.MONTHLY_ACTIVE_USERS_SQL),
+    "weekly_retention": (Q.weekly_retention, SQL.WEEKLY_RETENTION_SQL),
+    "monthly_retention": (Q.monthly_retention, SQL.MONTHLY_RETENTION_SQL),
+    "weekly_churn": (Q.weekly_churn, SQL.WEEKLY_CHURN_SQL),
+    "monthly_churn": (Q.monthly_churn, SQL.MONTHLY_CHURN_SQL),
+    "conversion_funnel": (Q.conversion_funnel, SQL.CONVERSION_FUNNEL_SQL),
+    "daily_interactivity": (Q.daily_interactivity, SQL.DAILY_INTERACTIVITY_SQL),
+    "new_vs_returning_daily": (Q.new_vs_returning_daily, SQL.NEW_VS_RETURNING_DAILY_SQL),
+    "daily_stickiness": (Q.daily_stickiness, SQL.DAILY_STICKINESS_SQL),
     "ingest_user_actions": (J.ingest_user_actions, SQL.INGEST_USER_ACTIONS_SQL),
     "merge_action_batches": (J.merge_action_batches, SQL.INGEST_USER_ACTIONS_SQL),
     "ingest_owned_events": (J.ingest_owned_events, SQL.INGEST_OWNED_EVENTS_SQL),
@@ -47,7 +58,7 @@ CASES = {
 # In the copy with odd rows some repeated action ids carry different values. The
 # jobs fold such rows to one action (the earliest delivery); statements that
 # keep every distinct row then differ, so these are compared on the clean copy only.
-CLEAN_COPIES_ONLY = {"session_exit_screens", "screen_time_share", "session_facts"}
+CLEAN_COPIES_ONLY = {"session_exit_screens", "screen_time_share", "session_facts", "daily_interactivity"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
