@@ -376,3 +376,96 @@ DAILY_STICKINESS_SQL = _with(
     "mau AS (SELECT d.day, count(DISTINCT u.user_id) AS mau FROM dau d JOIN days u "
     "ON u.day BETWEEN d.day - INTERVAL 29 DAY AND d.day GROUP BY d.day)",
 ) + f"SELECT day, dau, mau, {ratio('dau', 'mau', 4)} AS ratio FROM dau JOIN mau USING (day)"
+
+HOURLY_ACTIVITY_HEATMAP_SQL = _with(TYPED, KEPT, TIMED) + (
+    "SELECT CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour, "
+    "count(DISTINCT action_id) AS n_actions, count(DISTINCT user_id) AS n_users FROM timed GROUP BY 1, 2"
+)
+
+LATE_ARRIVAL_REPORT_SQL = _with(
+    TYPED,
+    "acts AS (SELECT action_id, min(ts) AS ts, min(received_at) AS received_at FROM typed WHERE ts IS NOT NULL "
+    "GROUP BY action_id)",
+) + (
+    "SELECT CAST(ts AS DATE) AS day, count(*) AS n_actions, "
+    "count_if(received_at >= ts + INTERVAL 1 HOUR) AS n_late FROM acts GROUP BY 1"
+)
+
+VERSION_ADOPTION_SQL = _with(
+    TYPED,
+    KEPT,
+    TIMED,
+    "per AS (SELECT CAST(ts AS DATE) AS day, app_version, count(DISTINCT user_id) AS n_users FROM timed GROUP BY 1, 2)",
+    "tot AS (SELECT CAST(ts AS DATE) AS day, count(DISTINCT user_id) AS n FROM timed GROUP BY 1)",
+) + (
+    f"SELECT day, app_version, n_users, {ratio('n_users', 'n', 4)} AS share, "
+    "coalesce(app_version IN (SELECT app_version FROM app_releases), false) AS listed FROM per JOIN tot USING (day)"
+)
+
+FAILED_ATTEMPT_SHARE_BY_VERSION_SQL = _with(
+    TYPED,
+    KEPT,
+    f"att AS (SELECT DISTINCT app_version, user_id FROM kept WHERE screen_name = '{SCREEN}' "
+    f"AND interaction = '{PRESS}')",
+    "own AS (SELECT DISTINCT owner_id FROM owned_events WHERE owner_id IS NOT NULL)",
+    "c AS (SELECT app_version, count(*) AS n_users, count_if(user_id NOT IN (SELECT owner_id FROM own)) AS n_failed "
+    "FROM att GROUP BY app_version)",
+) + f"SELECT app_version, n_users, n_failed, {ratio('n_failed', 'n_users', 4)} AS share FROM c"
+
+ATTEMPT_TO_OUTCOME_LAG_SQL = _with(
+    TYPED,
+    KEPT,
+    f"firsts AS (SELECT user_id, min(ts) AS first_attempt_ts FROM kept WHERE interaction = '{PRESS}' "
+    "AND ts IS NOT NULL GROUP BY user_id)",
+    "outs AS (SELECT f.user_id, min(o.created_at) AS first_outcome_at FROM firsts f JOIN owned_events o "
+    "ON o.owner_id = f.user_id AND o.created_at >= f.first_attempt_ts GROUP BY f.user_id)",
+) + (
+    "SELECT f.user_id, f.first_attempt_ts, o.first_outcome_at, "
+    "date_sub('minute', f.first_attempt_ts, o.first_outcome_at) AS lag_minutes "
+    "FROM firsts f LEFT JOIN outs o USING (user_id)"
+)
+
+SHARED_SESSION_IDS_SQL = (
+    "SELECT session_id, count(DISTINCT user_id) AS n_users, count(DISTINCT action_id) AS n_actions "
+    "FROM user_actions WHERE session_id IS NOT NULL AND user_id IS NOT NULL GROUP BY session_id "
+    "HAVING count(DISTINCT user_id) >= 2"
+)
+
+USER_ACTIVITY_PROFILE_SQL = _with(
+    TYPED,
+    KEPT,
+    *SEGMENT,
+    "acts AS (SELECT DISTINCT ON (user_id, action_id) * FROM kept ORDER BY user_id, action_id, received_at)",
+) + (
+    "SELECT user_id, count(*) AS n_actions, count(DISTINCT session_id) AS n_sessions, "
+    f"count_if(coalesce(interaction = '{PRESS}', false)) AS n_attempts, min(ts) AS first_ts, max(ts) AS last_ts, "
+    "count(DISTINCT CAST(ts AS DATE)) AS active_days, "
+    "user_id IN (SELECT owner_id FROM owned_events WHERE owner_id IS NOT NULL) AS owns_event, "
+    "user_id IN (SELECT user_id FROM segment) AS in_segment FROM acts GROUP BY user_id"
+)
+
+SCREEN_TRANSITIONS_SQL = _with(
+    TYPED,
+    KEPT,
+    TIMED,
+    "acts AS (SELECT DISTINCT ON (user_id, action_id) * FROM timed ORDER BY user_id, action_id, received_at)",
+    "seq AS (SELECT user_id, screen_name AS from_screen, lead(screen_name) OVER (PARTITION BY user_id, session_id "
+    "ORDER BY ts, screen_name COLLATE \"C\" NULLS LAST, action_id) AS to_screen, lead(action_id) OVER "
+    "(PARTITION BY user_id, session_id ORDER BY ts, screen_name COLLATE \"C\" NULLS LAST, action_id) AS nxt FROM acts)",
+) + (
+    "SELECT from_screen, to_screen, count(*) AS n_moves, count(DISTINCT user_id) AS n_users FROM seq "
+    "WHERE nxt IS NOT NULL GROUP BY 1, 2"
+)
+
+SEGMENT_SIZE_BY_MONTH_SQL = _with(
+    TYPED,
+    KEPT,
+    TIMED,
+    "months AS (SELECT DISTINCT CAST(date_trunc('month', ts) AS DATE) AS month FROM timed)",
+    "ends AS (SELECT month, CAST(month + INTERVAL 1 MONTH AS TIMESTAMP) AS upto FROM months)",
+    "sized AS (SELECT e.month, (SELECT count(*) FROM (SELECT t.user_id FROM timed t WHERE t.ts < e.upto "
+    "GROUP BY t.user_id HAVING count(DISTINCT t.session_id) >= 2 "
+    f"AND bool_or({IN_VERSION} AND screen_name = '{SCREEN}' AND interaction = '{PRESS}') "
+    "AND t.user_id NOT IN (SELECT owner_id FROM owned_events WHERE owner_id IS NOT NULL AND created_at < e.upto))"
+    ") AS n_users FROM ends e)",
+) + "SELECT month, n_users FROM sized"

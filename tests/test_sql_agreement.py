@@ -48,6 +48,15 @@ CASES = {
     "daily_interactivity": (Q.daily_interactivity, SQL.DAILY_INTERACTIVITY_SQL),
     "new_vs_returning_daily": (Q.new_vs_returning_daily, SQL.NEW_VS_RETURNING_DAILY_SQL),
     "daily_stickiness": (Q.daily_stickiness, SQL.DAILY_STICKINESS_SQL),
+    "hourly_activity_heatmap": (Q.hourly_activity_heatmap, SQL.HOURLY_ACTIVITY_HEATMAP_SQL),
+    "late_arrival_report": (Q.late_arrival_report, SQL.LATE_ARRIVAL_REPORT_SQL),
+    "version_adoption": (Q.version_adoption, SQL.VERSION_ADOPTION_SQL),
+    "failed_attempt_share_by_version": (Q.failed_attempt_share_by_version, SQL.FAILED_ATTEMPT_SHARE_BY_VERSION_SQL),
+    "attempt_to_outcome_lag": (Q.attempt_to_outcome_lag, SQL.ATTEMPT_TO_OUTCOME_LAG_SQL),
+    "shared_session_ids": (Q.shared_session_ids, SQL.SHARED_SESSION_IDS_SQL),
+    "user_activity_profile": (Q.user_activity_profile, SQL.USER_ACTIVITY_PROFILE_SQL),
+    "screen_transitions": (Q.screen_transitions, SQL.SCREEN_TRANSITIONS_SQL),
+    "segment_size_by_month": (Q.segment_size_by_month, SQL.SEGMENT_SIZE_BY_MONTH_SQL),
     "ingest_user_actions": (J.ingest_user_actions, SQL.INGEST_USER_ACTIONS_SQL),
     "merge_action_batches": (J.merge_action_batches, SQL.INGEST_USER_ACTIONS_SQL),
     "ingest_owned_events": (J.ingest_owned_events, SQL.INGEST_OWNED_EVENTS_SQL),
@@ -58,7 +67,16 @@ CASES = {
 # In the copy with odd rows some repeated action ids carry different values. The
 # jobs fold such rows to one action (the earliest delivery); statements that
 # keep every distinct row then differ, so these are compared on the clean copy only.
-CLEAN_COPIES_ONLY = {"session_exit_screens", "screen_time_share", "session_facts", "daily_interactivity"}
+CLEAN_COPIES_ONLY = {
+    "session_exit_screens",
+    "screen_time_share",
+    "session_facts",
+    "daily_interactivity",
+    "hourly_activity_heatmap",
+    "late_arrival_report",
+    "user_activity_profile",
+    "screen_transitions",
+}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
