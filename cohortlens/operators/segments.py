@@ -45,15 +45,20 @@ def failed_attempt_segment(kept: DataFrame, owners: DataFrame, spec: SegmentSpec
 
 
 def segment_size_by_month(kept: DataFrame, owned_events: DataFrame, spec: SegmentSpec) -> DataFrame:
-    """The segment's size as it stood at the end of each month of the log: ``month, n_users``.
+    """The segment's size as it stood at the end of each month of the log: ``month, n_users``."""
+    return segment_size_by_period(kept, owned_events, spec, "month").withColumnRenamed("period", "month")
 
-    Only rows with a readable time count. A user's standing at a month end
+
+def segment_size_by_period(kept: DataFrame, owned_events: DataFrame, spec: SegmentSpec, grain: str) -> DataFrame:
+    """The segment's size as it stood at the end of each month or week (from Monday): ``period, n_users``.
+
+    Only rows with a readable time count. A user's standing at a period end
     follows from three times: when their ``min_sessions``-th distinct session
     started, their first attempt, and their first owned event. They belong to
-    the segment from the month the later of the first two falls in, up to the
-    month before their first owned event. Each user adds +1 and -1 at those
-    months and a running sum over the (few) months gives the sizes, so the
-    segment is never rebuilt month by month.
+    the segment from the period the later of the first two falls in, up to the
+    period before their first owned event. Each user adds +1 and -1 at those
+    periods and a running sum over the (few) periods gives the sizes, so the
+    segment is never rebuilt period by period.
     """
     timed = kept.where(F.col("ts").isNotNull())
     starts = (
@@ -78,20 +83,20 @@ def segment_size_by_month(kept: DataFrame, owned_events: DataFrame, spec: Segmen
         repeat_at.join(attempt_at, "user_id")
         .join(owned_at, "user_id", "left")
         .select(
-            F.trunc(F.greatest("repeat_at", "attempt_at").cast("date"), "month").alias("enter"),
-            F.trunc(F.col("owned_at").cast("date"), "month").alias("leave"),
+            F.trunc(F.greatest("repeat_at", "attempt_at").cast("date"), grain).alias("enter"),
+            F.trunc(F.col("owned_at").cast("date"), grain).alias("leave"),
         )
         .where(F.col("leave").isNull() | (F.col("leave") > F.col("enter")))
     )
     steps = spans.select(F.col("enter").alias("month"), F.lit(1).alias("step")).unionByName(
         spans.where(F.col("leave").isNotNull()).select(F.col("leave").alias("month"), F.lit(-1).alias("step"))
     )
-    months = timed.select(F.trunc(F.col("ts").cast("date"), "month").alias("month")).distinct()
+    months = timed.select(F.trunc(F.col("ts").cast("date"), grain).alias("month")).distinct()
     deltas = steps.groupBy("month").agg(F.sum("step").alias("step"))
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     calendar = months.join(deltas, "month", "full").fillna(0, ["step"])
     sizes = calendar.select("month", F.sum("step").over(running).cast("long").alias("n_users"))
-    return sizes.join(months, "month", "left_semi").select("month", "n_users")
+    return sizes.join(months, "month", "left_semi").select(F.col("month").alias("period"), "n_users")
 
 
 def user_segments(features: DataFrame, rules: Sequence[tuple[str, Column]], default: str = "other") -> DataFrame:

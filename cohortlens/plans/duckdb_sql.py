@@ -457,15 +457,20 @@ SCREEN_TRANSITIONS_SQL = _with(
     "WHERE nxt IS NOT NULL GROUP BY 1, 2"
 )
 
-SEGMENT_SIZE_BY_MONTH_SQL = _with(
-    TYPED,
-    KEPT,
-    TIMED,
-    "months AS (SELECT DISTINCT CAST(date_trunc('month', ts) AS DATE) AS month FROM timed)",
-    "ends AS (SELECT month, CAST(month + INTERVAL 1 MONTH AS TIMESTAMP) AS upto FROM months)",
-    "sized AS (SELECT e.month, (SELECT count(*) FROM (SELECT t.user_id FROM timed t WHERE t.ts < e.upto "
-    "GROUP BY t.user_id HAVING count(DISTINCT t.session_id) >= 2 "
-    f"AND bool_or({IN_VERSION} AND screen_name = '{SCREEN}' AND interaction = '{PRESS}') "
-    "AND t.user_id NOT IN (SELECT owner_id FROM owned_events WHERE owner_id IS NOT NULL AND created_at < e.upto))"
-    ") AS n_users FROM ends e)",
-) + "SELECT month, n_users FROM sized"
+def _segment_size(grain: str, step: str) -> str:
+    return _with(
+        TYPED,
+        KEPT,
+        TIMED,
+        f"periods AS (SELECT DISTINCT CAST(date_trunc('{grain}', ts) AS DATE) AS {grain} FROM timed)",
+        f"ends AS (SELECT {grain}, CAST({grain} + INTERVAL {step} AS TIMESTAMP) AS upto FROM periods)",
+        f"sized AS (SELECT e.{grain}, (SELECT count(*) FROM (SELECT t.user_id FROM timed t WHERE t.ts < e.upto "
+        "GROUP BY t.user_id HAVING count(DISTINCT t.session_id) >= 2 "
+        f"AND bool_or({IN_VERSION} AND screen_name = '{SCREEN}' AND interaction = '{PRESS}') "
+        "AND t.user_id NOT IN (SELECT owner_id FROM owned_events WHERE owner_id IS NOT NULL AND created_at < e.upto))"
+        ") AS n_users FROM ends e)",
+    ) + f"SELECT {grain}, n_users FROM sized"
+
+
+SEGMENT_SIZE_BY_MONTH_SQL = _segment_size("month", "1 MONTH")
+SEGMENT_SIZE_BY_WEEK_SQL = _segment_size("week", "7 DAY")

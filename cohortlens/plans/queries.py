@@ -64,6 +64,12 @@ def segment_size_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return S.segment_size_by_month(i.kept, i.tables.owned_events, i.spec)
 
 
+def segment_size_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """The failed-attempt segment's size at the end of each week (from Monday) of the log."""
+    i = Inputs.load(spark, folder)
+    return S.segment_size_by_period(i.kept, i.tables.owned_events, i.spec, "week").withColumnRenamed("period", "week")
+
+
 # Sessions
 
 
