@@ -17,7 +17,7 @@ from cohortlens.operators import screens as SC
 from cohortlens.operators import segments as S
 from cohortlens.operators import sessions as SS
 from cohortlens.plans.inputs import Inputs
-from cohortlens.plans.storage import run_folder, write_table
+from cohortlens.plans.storage import materialize, run_folder, write_table
 from cohortlens.spec import DEFAULT_SPEC
 
 # Typing and exclusion
@@ -179,8 +179,8 @@ def last_active_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def potential_power_users(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs.load(spark, folder)
-    seg = i.segment
-    actions = i.segment_actions(seg)
+    seg = materialize(i.segment)
+    actions = materialize(i.segment_actions(seg))
     return R.potential_power_users(
         seg,
         SS.in_version_session_counts(i.kept, seg, i.spec),
@@ -191,10 +191,11 @@ def potential_power_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row summarising the segment; the segment and its in-version rows are built once and checkpointed."""
     i = Inputs.load(spark, folder)
     j = _no_catch_all(spark, folder)
-    seg = i.segment
-    actions = i.segment_actions(seg)
+    seg = materialize(i.segment)
+    actions = materialize(i.segment_actions(seg))
     return R.segment_summary(
         SS.first_session_split(i.kept, seg, SS.first_sessions(i.kept, seg), i.spec),
         SS.in_version_session_counts(i.kept, seg, i.spec),

@@ -36,6 +36,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table, read back."""
+    if partition_by:
+        # Rebalance on the partition columns: adaptive execution gathers each
+        # folder's rows into few tasks (splitting a large folder across several),
+        # so a folder gets a few files rather than one per shuffle partition.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
