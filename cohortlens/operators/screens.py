@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions import whole_seconds
+from cohortlens.functions import exact_ratio, whole_seconds
 from cohortlens.operators.actions import one_row_per_action
 from cohortlens.operators.ordering import rows_at_extreme, time_bucket, with_next
 from cohortlens.operators.sessions import segment_rows
@@ -111,3 +111,35 @@ def screen_transitions(actions: DataFrame) -> DataFrame:
     return per_user.groupBy("from_screen", "to_screen").agg(
         F.sum("n").cast("long").alias("n_moves"), F.count(F.lit(1)).cast("long").alias("n_users")
     )
+
+
+def session_exit_rates(kept: DataFrame) -> DataFrame:
+    """``screen_name, n_sessions, n_exits, exit_rate``: how often a session that shows a screen ends on it.
+
+    Over rows with a known time, a session's exit is its latest row, then the
+    least screen name (NULLs last), found with two aggregates as for users'
+    exits. ``n_sessions`` counts the sessions with a row on the screen (NULL is
+    a screen), ``n_exits`` those ending on it, and ``exit_rate`` their ratio,
+    rounded half up to 4 places.
+    """
+    timed = kept.where(F.col("ts").isNotNull())
+    per_time = timed.groupBy("user_id", "session_id", "ts").agg(F.min("screen_name").alias("screen_name"))
+    exits = (
+        per_time.groupBy("user_id", "session_id")
+        .agg(F.max(F.struct("ts", "screen_name")).alias("_exit"))
+        .groupBy(F.col("_exit.screen_name").alias("screen_name"))
+        .agg(F.count(F.lit(1)).cast("long").alias("n_exits"))
+    )
+    visits = (
+        timed.select("user_id", "session_id", "screen_name")
+        .distinct()
+        .groupBy("screen_name")
+        .agg(F.count(F.lit(1)).cast("long").alias("n_sessions"))
+    )
+    joined = visits.join(exits, visits["screen_name"].eqNullSafe(exits["screen_name"]), "left")
+    return joined.select(
+        visits["screen_name"],
+        "n_sessions",
+        F.coalesce("n_exits", F.lit(0)).cast("long").alias("n_exits"),
+        exact_ratio(F.coalesce("n_exits", F.lit(0)), "n_sessions", 4).alias("exit_rate"),
+    )

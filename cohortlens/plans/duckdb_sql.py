@@ -474,3 +474,15 @@ def _segment_size(grain: str, step: str) -> str:
 
 SEGMENT_SIZE_BY_MONTH_SQL = _segment_size("month", "1 MONTH")
 SEGMENT_SIZE_BY_WEEK_SQL = _segment_size("week", "7 DAY")
+
+SESSION_EXIT_RATES_SQL = _with(
+    TYPED,
+    KEPT,
+    TIMED,
+    "ex AS (SELECT user_id, session_id, screen_name FROM (SELECT *, row_number() OVER (PARTITION BY user_id, "
+    "session_id ORDER BY ts DESC, screen_name ASC NULLS LAST) AS r FROM timed) WHERE r = 1)",
+    "vis AS (SELECT DISTINCT user_id, session_id, screen_name FROM timed)",
+    "c AS (SELECT v.screen_name, count(*) AS n_sessions, count(e.user_id) AS n_exits FROM vis v LEFT JOIN ex e "
+    "ON e.user_id = v.user_id AND e.session_id IS NOT DISTINCT FROM v.session_id "
+    "AND e.screen_name IS NOT DISTINCT FROM v.screen_name GROUP BY v.screen_name)",
+) + f"SELECT screen_name, n_sessions, n_exits, {ratio('n_exits', 'n_sessions', 4)} AS exit_rate FROM c"

@@ -296,6 +296,11 @@ def screen_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return SC.screen_transitions(A.one_row_per_action(i.kept))
 
 
+def session_exit_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every screen, the share of sessions showing it that end on it, over all kept users."""
+    return SC.session_exit_rates(Inputs.load(spark, folder).kept)
+
+
 def approx_session_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from cohortlens.operators.quantiles import session_gap_quantiles
 
