@@ -6,9 +6,11 @@ from cohortlens.functions.times import (
     day_of,
     epoch_seconds,
     has_text,
+    hour_of,
     month_of,
     month_text,
     parse_client_time,
+    wall_clock,
     week_of,
     whole_hours,
     whole_minutes,
@@ -21,10 +23,12 @@ __all__ = [
     "epoch_seconds",
     "exact_ratio",
     "has_text",
+    "hour_of",
     "month_of",
     "month_text",
     "parse_client_time",
     "rounded_ratio_units",
+    "wall_clock",
     "week_of",
     "whole_hours",
     "whole_minutes",

@@ -28,6 +28,17 @@ def parse_client_time(text: Column | str) -> Column:
     return F.when(lead != "", lead).try_cast("timestamp_ntz")
 
 
+def wall_clock(when) -> Column:
+    """A ``timestamp_ntz`` literal for a Python date or naive datetime, built from its text.
+
+    Python datetimes passed to ``lit`` become zoned timestamps through the
+    local zone of the Python process; going through text keeps the wall clock
+    whatever the session and process zones are.
+    """
+    text = when.isoformat(sep=" ") if hasattr(when, "hour") else f"{when.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def _elapsed(start: Column | str, end: Column | str, unit: str) -> Column:
     return (_col(end) - _col(start)).cast(f"interval {unit}").cast("long")
 
@@ -50,6 +61,12 @@ def epoch_seconds(ts: Column | str) -> Column:
     return _elapsed(F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), ts, "second")
 
 
+def hour_of(ts: Column | str) -> Column:
+    """``ts`` truncated to the hour, as ``timestamp_ntz``; unlike ``date_trunc`` it never passes through a zone."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def day_of(ts: Column | str) -> Column:
     return _col(ts).cast("date")
 

@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions import whole_hours
+from cohortlens.functions import wall_clock, whole_hours
 from cohortlens.spec import SegmentSpec
 
 FEATURES = [
@@ -40,7 +40,7 @@ FEATURES = [
 
 def activity_features(kept: DataFrame, owned_events: DataFrame, cutoff: dt.date, spec: SegmentSpec) -> DataFrame:
     """One row per user with a timed row before ``cutoff``: ``user_id`` and the ``FEATURES`` as doubles."""
-    at = F.lit(dt.datetime.combine(cutoff, dt.time())).cast("timestamp_ntz")
+    at = wall_clock(cutoff)
     before = kept.where(F.col("ts").isNotNull() & (F.col("ts") < at))
     days_back = F.datediff(at.cast("date"), F.col("ts").cast("date"))
     actions = before.groupBy("user_id", "action_id").agg(
@@ -82,10 +82,10 @@ def activity_features(kept: DataFrame, owned_events: DataFrame, cutoff: dt.date,
 
 def not_back_label(kept: DataFrame, users: DataFrame, start: dt.date, end: dt.date | None) -> DataFrame:
     """``users`` with ``label`` 1.0 when they have no timed row from ``start`` up to ``end`` (open if None)."""
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    lo = wall_clock(start)
     back = kept.where(F.col("ts") >= lo)
     if end is not None:
-        back = back.where(F.col("ts") < F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"))
+        back = back.where(F.col("ts") < wall_clock(end))
     seen = back.select("user_id").distinct().withColumn("seen", F.lit(1))
     return users.join(seen, "user_id", "left").withColumn(
         "label", F.when(F.col("seen").isNull(), 1.0).otherwise(0.0)
@@ -107,7 +107,7 @@ def churn_scores(
     """
     train_cut = _month_before(cutoff)
     kept = kept.where(~F.col("user_id").isin(list(leave_out)))
-    train = not_back_label(kept.where(F.col("ts") < F.lit(dt.datetime.combine(cutoff, dt.time()))),
+    train = not_back_label(kept.where(F.col("ts") < wall_clock(cutoff)),
                            activity_features(kept, owned_events, train_cut, spec), train_cut, cutoff)
     pipeline = Pipeline(
         stages=[

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from cohortlens.functions import wall_clock
 from cohortlens.operators import actions as A
 from cohortlens.operators import segments as S
 from cohortlens.operators.reports import trimmed_mean
@@ -18,10 +19,8 @@ RAW = (
 
 
 def _kept(spark, rows, staff_rows=((9, "staff"),)):
-    raw = spark.createDataFrame(rows, RAW).withColumn("received_at", F.lit(dt.datetime(2022, 12, 31)))
-    raw = raw.withColumn("received_at", F.col("received_at").cast("timestamp_ntz")).withColumn(
-        "details", F.lit(None).cast("string")
-    )
+    raw = spark.createDataFrame(rows, RAW).withColumn("received_at", wall_clock(dt.date(2022, 12, 31)))
+    raw = raw.withColumn("details", F.lit(None).cast("string"))
     staff = spark.createDataFrame(list(staff_rows), "user_id bigint, kind string")
     return A.exclude_internal(A.type_actions(raw), staff, DEFAULT_SPEC)
 

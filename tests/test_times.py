@@ -38,3 +38,16 @@ def test_whole_minutes_truncate(spark):
         "a timestamp_ntz, b timestamp_ntz",
     )
     assert df.select(whole_minutes("a", "b").alias("m")).first().m == 1
+
+
+def test_hour_of_keeps_the_wall_clock_in_any_zone(spark):
+    from cohortlens.functions import hour_of
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this date does not exist in that zone; a zone-free value must keep it.
+        df = spark.createDataFrame([(dt.datetime(2022, 3, 13, 2, 30, 5),)], "t timestamp_ntz")
+        assert df.select(hour_of("t").alias("h")).first().h == dt.datetime(2022, 3, 13, 2, 0, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
