@@ -133,22 +133,40 @@ def failed_attempt_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "answer string, path string, n_rows bigint")
 
 
-def rule_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Label every kept user with the first of a few behavioural rules, else ``other``.
-
-    The rules read the per-user activity profile; callers with other rules use
-    ``segments.user_segments`` directly.
-    """
-    i = Inputs.load(spark, folder)
-    profile = M.user_activity_profile(i.kept, i.owners, i.segment, i.spec)
-    rules = [
+def default_rules() -> list:
+    """The rules ``rule_segments`` applies when the caller gives none, in order."""
+    return [
         ("failed_attempt", F.col("in_segment")),
         ("owner", F.col("owns_event")),
+        ("never_active", F.col("n_actions") == 0),
         ("one_session", F.col("n_sessions") <= 1),
         ("frequent", F.col("active_days") >= 10),
         ("attempted", F.col("n_attempts") > 0),
+        ("invited", F.col("invited_by").isNotNull()),
     ]
-    return S.user_segments(profile, rules)
+
+
+def rule_segments(spark: SparkSession, folder: str, rules=None) -> DataFrame:
+    """Label every user (kept users with actions and registered users) with the first matching rule, else ``other``.
+
+    Rules are ``(name, predicate)`` pairs over the per-user activity profile
+    joined with the user's registration (``platform``, ``country``,
+    ``invited_by``, ``signed_up_at``); users without actions have zero counts
+    and false flags. ``default_rules()`` apply when none are given.
+    """
+    i = Inputs.load(spark, folder)
+    profile = M.user_activity_profile(i.kept, i.owners, i.segment, i.spec)
+    registered = i.tables.app_users.select("user_id", "platform", "country", "invited_by", "signed_up_at")
+    internal = A.internal_accounts(i.tables.staff_accounts, i.spec)
+    users = profile.select("user_id").unionByName(registered.select("user_id")).distinct()
+    users = users.join(internal, "user_id", "left_anti")
+    features = users.join(profile, "user_id", "left").join(registered, "user_id", "left").select(
+        "user_id",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["n_actions", "n_sessions", "n_attempts", "active_days"]],
+        *[F.coalesce(c, F.lit(False)).alias(c) for c in ["owns_event", "in_segment"]],
+        "first_ts", "last_ts", "platform", "country", "invited_by", "signed_up_at",
+    )
+    return S.user_segments(features, default_rules() if rules is None else rules)
 
 
 CHURN_CUTOFF = dt.date(2022, 12, 1)
