@@ -19,17 +19,33 @@ class Inputs:
 
     tables: Tables
     spec: SegmentSpec = DEFAULT_SPEC
+    ingested: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, spec: SegmentSpec = DEFAULT_SPEC) -> "Inputs":
         return cls(Tables(spark, folder), spec)
 
+    @classmethod
+    def from_ingested(
+        cls, spark: SparkSession, folder: str, actions_path: str, spec: SegmentSpec = DEFAULT_SPEC
+    ) -> "Inputs":
+        """Inputs whose action rows come from a typed table written by ``ingest_user_actions``.
+
+        The typed table holds one row per action, already parsed, so reports
+        read it instead of parsing and folding the raw log again; copies agree,
+        so every report gives the same answer either way.
+        """
+        typed = spark.read.parquet(actions_path).select(*A.TYPED_COLUMNS)
+        return cls(Tables(spark, folder), spec, typed)
+
     def with_spec(self, spec: SegmentSpec) -> "Inputs":
-        return Inputs(self.tables, spec)
+        return Inputs(self.tables, spec, self.ingested)
 
     @property
     def typed(self) -> DataFrame:
-        """Every stored row, typed (copies included)."""
+        """Every stored row, typed (copies included), or the ingested table's rows when given."""
+        if self.ingested is not None:
+            return self.ingested
         return A.type_actions(self.tables.user_actions)
 
     @property
