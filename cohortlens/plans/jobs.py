@@ -20,15 +20,15 @@ from cohortlens.operators import reports as R
 from cohortlens.operators import screens as SC
 from cohortlens.operators import segments as S
 from cohortlens.operators import sessions as SS
-from cohortlens.plans.batches import ActionTable
+from cohortlens.plans.batches import ActionTable, folded_schema
 from cohortlens.plans.inputs import Inputs
 from cohortlens.plans.storage import run_folder, write_table
 from cohortlens.sources import read_table
 from cohortlens.spec import DEFAULT_SPEC
 
 
-def ingest_user_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """Type and fold the raw action files into one row per ``action_id``, and count unreadable times.
+def write_typed_actions(spark: SparkSession, folder: str) -> str:
+    """Type and fold the raw action files into one row per ``action_id``; return the typed table's folder.
 
     Writes ``actions/`` (the typed table) and ``bad_time_count/`` (one row:
     ``n_actions, n_bad_times``) in one run folder.
@@ -41,7 +41,13 @@ def ingest_user_actions(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("ts").isNull()).cast("long").alias("n_bad_times"),
     )
     write_table(counts, f"{out}/bad_time_count")
-    return typed
+    return f"{out}/actions"
+
+
+def ingest_user_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed action table written by ``write_typed_actions``, read back."""
+    path = write_typed_actions(spark, folder)
+    return spark.read.schema(folded_schema()).parquet(path)
 
 
 def ingest_owned_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,7 @@ def _rows(df):
 
 def test_reports_from_ingested_table(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    table = J.ingest_user_actions(spark, folder)
-    path = table.inputFiles()[0].rsplit("/", 1)[0]
+    path = J.write_typed_actions(spark, folder)
     raw = Inputs.load(spark, folder)
     ingested = Inputs.from_ingested(spark, folder, path)
     assert _rows(raw.segment) == _rows(ingested.segment)
