@@ -486,3 +486,20 @@ SESSION_EXIT_RATES_SQL = _with(
     "ON e.user_id = v.user_id AND e.session_id IS NOT DISTINCT FROM v.session_id "
     "AND e.screen_name IS NOT DISTINCT FROM v.screen_name GROUP BY v.screen_name)",
 ) + f"SELECT screen_name, n_sessions, n_exits, {ratio('n_exits', 'n_sessions', 4)} AS exit_rate FROM c"
+
+REFERRAL_DEPTH_SQL = """WITH RECURSIVE walk(start, cur, path) AS (
+  SELECT user_id, user_id, [user_id] FROM app_users
+  UNION ALL
+  SELECT w.start, u.invited_by, list_append(w.path, u.invited_by)
+  FROM walk w JOIN app_users u ON u.user_id = w.cur
+  WHERE u.invited_by IS NOT NULL
+    AND u.invited_by IN (SELECT user_id FROM app_users)
+    AND NOT list_contains(w.path, u.invited_by)
+),
+ends AS (
+  SELECT start, arg_max(path, len(path)) AS path FROM walk GROUP BY start
+)
+SELECT e.start AS user_id, CAST(len(e.path) - 1 AS BIGINT) AS depth, e.path[len(e.path)] AS root_id,
+  coalesce(u.invited_by IN (SELECT user_id FROM app_users) AND list_contains(e.path, u.invited_by), false)
+    AS in_cycle
+FROM ends e JOIN app_users u ON u.user_id = e.path[len(e.path)]"""

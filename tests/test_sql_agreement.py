@@ -59,6 +59,7 @@ CASES = {
     "segment_size_by_month": (Q.segment_size_by_month, SQL.SEGMENT_SIZE_BY_MONTH_SQL),
     "segment_size_by_week": (Q.segment_size_by_week, SQL.SEGMENT_SIZE_BY_WEEK_SQL),
     "session_exit_rates": (Q.session_exit_rates, SQL.SESSION_EXIT_RATES_SQL),
+    "referral_depth": (J.referral_depth, SQL.REFERRAL_DEPTH_SQL),
     "ingest_user_actions": (J.ingest_user_actions, SQL.INGEST_USER_ACTIONS_SQL),
     "merge_action_batches": (J.merge_action_batches, SQL.INGEST_USER_ACTIONS_SQL),
     "ingest_owned_events": (J.ingest_owned_events, SQL.INGEST_OWNED_EVENTS_SQL),
