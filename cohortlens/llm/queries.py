@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import corpus, packing, secret_spans, sentence_pieces
+from cohortlens.llm import corpus, fingerprints, packing, secret_spans, sentence_pieces
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 1
@@ -53,3 +53,9 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(pattern), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint over three-word shingles and the component of those within three bits."""
+    found = fingerprints.near_duplicates(corpus.read(spark, folder, "documents"), shingle_words=3, max_distance=3)
+    return found.select("doc_id", fingerprints.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
