@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import corpus, fingerprints, packing, secret_spans, sentence_pieces
+from cohortlens.llm import corpus, fingerprints, near_vectors, packing, secret_spans, sentence_pieces
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 1
@@ -59,3 +59,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint over three-word shingles and the component of those within three bits."""
     found = fingerprints.near_duplicates(corpus.read(spark, folder, "documents"), shingle_words=3, max_distance=3)
     return found.select("doc_id", fingerprints.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.9 or more, its component, and whether it is the one to keep."""
+    return near_vectors.near_vectors(corpus.read(spark, folder, "embeddings"), threshold=0.9)
