@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import corpus, fingerprints, near_vectors, packing, secret_spans, sentence_pieces
+from cohortlens.llm import corpus, fingerprints, near_vectors, packing, secret_spans, sentence_pieces, top_scores
+from cohortlens.llm.vectors import finite
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 1
@@ -64,3 +65,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links at a cosine of 0.9 or more, its component, and whether it is the one to keep."""
     return near_vectors.near_vectors(corpus.read(spark, folder, "embeddings"), threshold=0.9)
+
+
+def top_scoring_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-scoring other embeddings of every hundredth one, by integer inner product of components x 1024."""
+    vectors = corpus.read(spark, folder, "embeddings").select("vec_id", "embedding")
+    usable = vectors.where(finite(F.col("embedding")))
+    whole = usable.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)))
+    return top_scores.top_scores(whole, whole.where(F.col("vec_id") % 100 == 0), k=10)
