@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import corpus, fingerprints, near_vectors, packing, secret_spans, sentence_pieces, top_scores
+from cohortlens.llm import corpus, fingerprints, near_vectors, packing, secret_spans, sentence_pieces, top_scores, url_rules
 from cohortlens.llm.vectors import finite
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -73,3 +73,18 @@ def top_scoring_vectors(spark: SparkSession, folder: str) -> DataFrame:
     usable = vectors.where(finite(F.col("embedding")))
     whole = usable.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)))
     return top_scores.top_scores(whole, whole.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the URL rule that decides on it, and the verdict."""
+    pages = corpus.read(spark, folder, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
+    return pages.select("page_id", *url_rules.judge(pages, rules))
