@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import corpus, fingerprints, near_vectors, packing, secret_spans, sentence_pieces, top_scores, url_rules
+from cohortlens.llm import corpus, fingerprints, main_text, near_vectors, packing, secret_spans, sentence_pieces, top_scores, url_rules
 from cohortlens.llm.vectors import finite
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -88,3 +88,10 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     pages = corpus.read(spark, folder, "pages").select("page_id", "url")
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
     return pages.select("page_id", *url_rules.judge(pages, rules))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its length in code points."""
+    pages = corpus.read(spark, folder, "pages")
+    found = pages.select("page_id", "url", main_text.extract(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
