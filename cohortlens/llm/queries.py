@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import corpus, fingerprints, main_text, near_vectors, packing, secret_spans, sentence_pieces, top_scores, url_rules
+from cohortlens.llm import corpus, fingerprints, main_text, near_vectors, packing, secret_spans, sentence_pieces, top_scores, toxicity, training, url_rules
 from cohortlens.llm.vectors import finite
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 1
+#: Labelled documents that a classifier learns from at most.
+TRAINING_ROWS = 20_000
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -95,3 +97,17 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = corpus.read(spark, folder, "pages")
     found = pages.select("page_id", "url", main_text.extract(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learned from labelled documents outside the held-out fifth."""
+    docs = corpus.read(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, corpus.read(spark, folder, "labels"))
+    scored = docs.select("doc_id", corpus.held_out("doc_id", 5, 0).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Fit on the spelling of all ``docs`` and on at most TRAINING_ROWS labelled ones."""
+    rows = training.training_rows(docs, labels, "toxic", corpus.held_out("doc_id", 5, 0), TRAINING_ROWS)
+    return toxicity.fit(docs.select("text"), rows)
