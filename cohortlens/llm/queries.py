@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import corpus, fingerprints, main_text, near_vectors, packing, secret_spans, sentence_pieces, top_scores, toxicity, training, url_rules
+from cohortlens.llm import (
+    corpus,
+    fingerprints,
+    main_text,
+    near_vectors,
+    packing,
+    quality,
+    secret_spans,
+    sentence_pieces,
+    top_scores,
+    toxicity,
+    training,
+    url_rules,
+)
 from cohortlens.llm.vectors import finite
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -111,3 +124,17 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
     """Fit on the spelling of all ``docs`` and on at most TRAINING_ROWS labelled ones."""
     rows = training.training_rows(docs, labels, "toxic", corpus.held_out("doc_id", 5, 0), TRAINING_ROWS)
     return toxicity.fit(docs.select("text"), rows)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from labelled documents outside the held-out third."""
+    docs = corpus.read(spark, folder, "documents").select("doc_id", "text")
+    model = quality_model(docs, corpus.read(spark, folder, "labels"))
+    values = docs.select("doc_id", corpus.held_out("doc_id", 3, 1).alias("held_out"), quality.statistics(F.col("text")).alias("values"))
+    scored = values.select("doc_id", "held_out", model.score(F.col("values")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Fit on at most TRAINING_ROWS labelled ones of ``docs``."""
+    return quality.fit(training.training_rows(docs, labels, "quality", corpus.held_out("doc_id", 3, 1), TRAINING_ROWS))
