@@ -100,6 +100,18 @@ def _bits(value: int) -> Column:
     return F.lit(value - (1 << 64) if value >> 63 else value).cast("bigint")
 
 
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """For each fingerprint of ``prints`` (id, fingerprint) its ``component`` and the least id there, ``component_id``."""
+    firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    linked = components(near_pairs(firsts.select("fingerprint"), max_distance))
+    named = firsts.join(linked, F.col("fingerprint") == F.col("node"), "left")
+    named = named.select("fingerprint", "first", "component")
+    least = named.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("least"))
+    return named.join(least, "component", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), F.coalesce("least", "first").alias("component_id")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -107,17 +119,32 @@ def near_duplicates(
 
     Two fingerprints are linked if at most ``max_distance`` bits differ. There is
     one row for each row of ``docs``, with the id column under its own name;
-    repeated ids are separate documents, null ids never name a component unless
+    repeated ids are separate documents, and null ids name a component only if
     all its ids are null. Null texts count as empty, and empty texts have
     fingerprint 0 and are linked like any other. Other columns are not read.
     """
-    prints = materialize(
-        docs.select(F.col(id_column), fingerprint(F.col(text_column), shingle_words).alias("fingerprint"))
-    )
-    firsts = prints.groupBy("fingerprint").agg(F.min(id_column).alias("first"))
-    linked = components(near_pairs(firsts.select("fingerprint"), max_distance))
-    linked = linked.join(firsts, linked["node"] == firsts["fingerprint"]).select("fingerprint", "component", "first")
-    least = linked.groupBy("component").agg(F.min("first").alias("least"))
-    linked = linked.join(least, "component").select("fingerprint", "least")
-    named = firsts.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("least", "first").alias("component_id"))
-    return prints.join(named, "fingerprint").select(id_column, "fingerprint", "component_id")
+    prints = materialize(docs.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("fingerprint")))
+    found = prints.join(_components(prints, max_distance), "fingerprint")
+    return found.select(F.col("id").alias(id_column), "fingerprint", "component_id")
+
+
+def keep_one(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each component only the one with the least id stays.
+
+    All columns are kept. Where the least id is repeated or null, one of its rows
+    stays. Texts are not shuffled but for rows with such ids.
+    """
+    prints = materialize(docs.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("fingerprint")))
+    named = materialize(_components(prints, max_distance))
+    times = prints.groupBy("id").agg(F.count("*").alias("times"))
+    kept = named.select(F.col("component_id").alias("id")).distinct().join(times, "id").where("times = 1")
+    once = docs.join(kept.select(F.col("id").alias("kept_id")), F.col(id_column) == F.col("kept_id"), "left_semi")
+    repeated = times.where("times > 1 OR id IS NULL").select(F.col("id").alias("repeated_id"))
+    if repeated.isEmpty():
+        return once
+    rest = docs.join(repeated, F.col(id_column).eqNullSafe(F.col("repeated_id")), "left_semi")
+    whole = rest.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("fingerprint"))
+    whole = whole.join(named, "fingerprint").where(F.col("id").eqNullSafe(F.col("component_id"))).dropDuplicates(["component"])
+    return once.unionByName(whole.select("row.*"))

@@ -9,6 +9,7 @@ compiles into one column expression, so scoring runs without any Python.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,11 +35,9 @@ def statistics(text: Column) -> Column:
 
     Null and empty texts give zeros.
     """
-    text = F.coalesce(text, F.lit(""))
 
-    def of(t: Column) -> Column:
+    def of(t: Column, words: Column) -> Column:
         n = F.greatest(F.length(t), F.lit(1))
-        words = F.split(t, "[ \n]+")
 
         def share(characters: str) -> Column:
             return 1 - F.length(F.translate(t, characters, "")) / n
@@ -57,7 +56,14 @@ def statistics(text: Column) -> Column:
         ]
         return F.array(*[v.cast("double") for v in values])
 
-    return F.when(F.length(text) > 0, of(text)).otherwise(F.array_repeat(F.lit(0.0), len(STATISTICS)))
+    none = F.array_repeat(F.lit(0.0), len(STATISTICS))
+    split = F.struct(text.alias("t"), F.split(text, "[ \n]+").alias("words"))
+    return F.when(F.length(text) > 0, once(split, lambda s: of(s["t"], s["words"]))).otherwise(none)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used and wherever the optimizer moves it."""
+    return F.transform(F.array(value), use)[0]
 
 
 #: One bound on a statistic: its number, whether it must lie above, and the bound.
@@ -90,12 +96,14 @@ class QualityModel:
     intercept: float
     rules: tuple[tuple[frozenset[Bound], float], ...]
 
-    def score(self, values: Column) -> Column:
-        """Probability of good quality for an array of STATISTICS."""
-        total = reduce(
-            lambda a, b: a + b, [F.when(holds(r, values), F.lit(w)).otherwise(F.lit(0.0)) for r, w in self.rules], F.lit(self.intercept)
-        )
-        return 1 / (1 + F.exp(-total))
+    def score(self, text: Column) -> Column:
+        """Probability that each whole text is of good quality."""
+
+        def weighed(values: Column) -> Column:
+            weights = [F.when(holds(rule, values), F.lit(weight)).otherwise(F.lit(0.0)) for rule, weight in self.rules]
+            return 1 / (1 + F.exp(-sum(weights, F.lit(self.intercept))))
+
+        return once(statistics(text), weighed)
 
     def describe(self) -> list[str]:
         """The rules in words, heaviest first."""

@@ -130,8 +130,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, learned from labelled documents outside the held-out third."""
     docs = corpus.read(spark, folder, "documents").select("doc_id", "text")
     model = quality_model(docs, corpus.read(spark, folder, "labels"))
-    values = docs.select("doc_id", corpus.held_out("doc_id", 3, 1).alias("held_out"), quality.statistics(F.col("text")).alias("values"))
-    scored = values.select("doc_id", "held_out", model.score(F.col("values")).alias("score"))
+    scored = docs.select("doc_id", corpus.held_out("doc_id", 3, 1).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

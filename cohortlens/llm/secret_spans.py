@@ -121,22 +121,21 @@ def secret_spans(text: Column, entropy_classes=ENTROPY_CLASSES, allow_list=ALLOW
     return F.arrow_udf(spans, f"array<{SPAN}>")(text)
 
 
-def redact(text: Column, spans: Column, marker: str = "[secret]") -> Column:
-    """``text`` with every span replaced by ``marker``; overlapping and touching spans give one marker."""
-
-    def piece(start: Column, end: Column) -> Column:
-        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
-
-    start = F.lit(0).cast("bigint")
-    done = F.aggregate(
-        spans,
-        F.struct(F.lit("").alias("out"), start.alias("at")),
-        lambda acc, s: F.struct(
-            F.when(s["start"] <= acc["at"], F.when(acc["out"] == "", F.lit(marker)).otherwise(acc["out"]))
-            .otherwise(F.concat(acc["out"], piece(acc["at"], s["start"]), F.lit(marker)))
-            .alias("out"),
-            F.greatest(acc["at"], s["end"]).alias("at"),
-        ),
-        lambda acc: F.concat(acc["out"], piece(acc["at"], F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+def redact(text: Column, marker: str = "[secret]", entropy_classes=ENTROPY_CLASSES, allow_list=ALLOW_LIST) -> Column:
+    """``text`` with every secret replaced by ``marker``; overlapping and touching spans give one. Null stays null."""
+
+    def cover(texts: pa.Array) -> pa.Array:
+        scan = scanner(entropy_classes, allow_list)
+        return pa.array([t and covered(t, scan(t), marker) for t in texts.to_pylist()], pa.string())
+
+    return F.arrow_udf(cover, "string")(text)
+
+
+def covered(text: str, spans: list[tuple[int, int, str]], marker: str) -> str:
+    """``text`` with ``marker`` in place of the ``spans``, which are sorted by start."""
+    out, at = [], -1
+    for start, end, _ in spans:
+        if start > at:
+            out += [text[max(at, 0) : start], marker]
+        at = max(at, end)
+    return "".join([*out, text[max(at, 0) :]])
