@@ -34,7 +34,7 @@ PIECES = (
 #: Sequence ids leave this many bits to the sequences of one partition.
 SEQUENCE_BITS = 36
 #: Words whose ids a worker remembers at a time.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 
 
 class WordTokens:
@@ -52,6 +52,11 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        #: Whether an id ends a word, for tokenizers whose ids tell.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        ids = self.tokenizer.get_vocab() if suffix else {}
+        self.ends = np.zeros(max(ids.values(), default=-1) + 1, bool)
+        self.ends[[i for token, i in ids.items() if token.endswith(suffix)]] = True
 
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -59,14 +64,24 @@ class WordTokens:
             self.known = {"": b""}
         known = self.known
         if new := set(words).difference(known):
-            parts = {w: self.split(w) for w in new}
-            fresh = [p for p in {p for both in parts.values() for p in both} if p not in known]
-            for part, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-                known[part] = array("I", found.ids).tobytes()
-            for word, (letters, mark) in parts.items():
+            parts = [(word, *self.split(word)) for word in new]
+            self.learn({part for _, *both in parts for part in both}.difference(known))
+            for word, letters, mark in parts:
                 known[word] = known[letters] + known[mark]
         return b"".join(map(known.__getitem__, words))
 
+    def learn(self, parts: set[str]) -> None:
+        """Encode ``parts``: plain words in one go, cut where an id ends a word, the others one by one."""
+        plain = [p for p in parts if p.isascii() and p.isalpha()] if len(self.ends) else []
+        if plain:
+            ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            joined = ids.tobytes()
+            self.known.update(zip(plain, (joined[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        rest = list(parts.difference(plain))
+        for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[part] = array("I", found.ids).tobytes()
+
     def split(self, word: str) -> tuple[str, str]:
         """The letters of a word in lower case and the punctuation behind them, where they can be told apart."""
         letters = word.rstrip(self.PUNCTUATION)
