@@ -34,11 +34,20 @@ CHANNEL = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
 }
 SIGNS = re.escape("".join(CHANNEL))
-#: A word with signs inside it or before it, one letter at a time with a separator between, or a letter three times running.
-DISGUISED = re.compile(
-    rf"(?<![^\s\"'(])(?=[{SIGNS}]*[^\W\d_])(?=[^\W\d_]*[{SIGNS}]+[^\W\d_])[^\W_{SIGNS}]*(?:[{SIGNS}]|[^\W_])*[^\W_]"
-    rf"|(?<!\w)[^\W_](?:([ .*_-])[^\W_{SIGNS}](?!\w))(?:\1[^\W_](?!\w)){{2,}}"
-    r"|\b\w*?([^\W\d_])\2\2\w*"
+#: Each disguise, after a quick test that most texts without it fail: signs inside or before a word,
+#: single letters with one separator between them, and a letter three times running.
+DISGUISES = (
+    (
+        re.compile(rf"[{SIGNS}][^\W\d_]"),
+        re.compile(
+            rf"(?<![^\s\"'(])(?=[{SIGNS}]*[^\W\d_])(?=[^\W\d_]*[{SIGNS}]+[^\W\d_])[^\W_{SIGNS}]*(?:[{SIGNS}]|[^\W_])*[^\W_]"
+        ),
+    ),
+    (
+        re.compile(r"(?<!\w)[^\W_]([ .*_-])[^\W_]\1[^\W_](?!\w)"),
+        re.compile(r"(?<!\w)[^\W_]([ .*_-])[^\W_](?!\w)(?:\1[^\W_](?!\w)){2,}"),
+    ),
+    (re.compile(r"(.)\1\1"), re.compile(r"\b\w*?([^\W\d_])\1\1\w*")),
 )
 SEPARATORS = re.compile(r"[ .*_-]")
 #: Log probability of writing one letter twice or more by mistake or for effect.
@@ -101,7 +110,10 @@ class Restorer:
         self.model, self.known = model, {}
 
     def __call__(self, text: str) -> str:
-        return DISGUISED.sub(self._one, text)
+        for hint, disguised in DISGUISES:
+            if hint.search(text):
+                text = disguised.sub(self._one, text)
+        return text
 
     def _one(self, match: re.Match) -> str:
         stretch = match[0]
