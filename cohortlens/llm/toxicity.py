@@ -52,8 +52,8 @@ DISGUISES = (
 SEPARATORS = re.compile(r"[ .*_-]")
 #: Log probability of writing one letter twice or more by mistake or for effect.
 REPEATED = log(0.05)
-#: Disguised stretches whose restored forms a worker remembers.
-REMEMBERED = 200_000
+#: Words and disguised stretches that a task keeps in memory at a time.
+REMEMBERED = 250_000
 
 
 @dataclass
@@ -138,7 +138,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch.column(0):
                 counts.update(WORD.findall((text.as_py() or "").lower()))
-                if len(counts) > 500_000:
+                if len(counts) > REMEMBERED:
                     yield counted()
         yield counted()
 
@@ -197,7 +197,7 @@ class Evidence:
     def strongest(self, words: set[str], left_out: int | None = None) -> list[float]:
         """The three highest evidences among a document's words."""
         if left_out is None:
-            if len(self.known) > 1_000_000:
+            if len(self.known) > REMEMBERED:
                 self.known.clear()
             for word in words.difference(self.known):
                 self.known[word] = self.word(word)
