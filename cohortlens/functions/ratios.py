@@ -22,7 +22,7 @@ def rounded_ratio_units(numerator: Column | str, denominator: Column | str, plac
     d = _col(denominator).cast("long")
     top = n * F.lit(2 * 10**places) + d
     bottom = F.when(d != 0, d * 2)
-    return ((top - top % bottom) / bottom).cast("long")
+    return F.call_function("div", top, bottom)
 
 
 def exact_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:

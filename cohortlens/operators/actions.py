@@ -1,11 +1,10 @@
 """Typing the raw action log, folding redelivered copies and leaving out internal accounts.
 
 The raw log keeps every delivery of an action: exact copies and later
-redeliveries share an ``action_id`` and agree in every column but
-``received_at``. Operators that count actions fold copies with
-``one_row_per_action``; because copies agree, folding after any filter on the
-other columns gives the same rows as folding first, so the fold is applied to
-the filtered rows, not to the whole log.
+redeliveries share an ``action_id`` and normally agree in every column but
+``received_at``. Whatever counts actions folds copies with ``fold_copies``,
+which takes the earliest delivery, so each action counts once even where its
+copies disagree.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import parse_client_time
-from cohortlens.operators.sizing import broadcast_if_small
 from cohortlens.spec import SegmentSpec
 
 ACTION_FIELDS = ["user_id", "session_id", "app_version", "screen_name", "interaction"]
@@ -23,7 +21,6 @@ TYPED_COLUMNS = ["action_id", *ACTION_FIELDS, "ts", "received_at"]
 FOLDED_COLUMNS = ["action_id", *ACTION_FIELDS, "ts", "received_at", "n_copies"]
 
 CATCH_ALL_KIND = "catch_all"
-STAFF_LIST_MAX_ROWS = 10_000
 
 
 def type_actions(raw: DataFrame) -> DataFrame:
@@ -53,11 +50,6 @@ def fold_copies(typed: DataFrame) -> DataFrame:
                          "n_copies").select(*FOLDED_COLUMNS)
 
 
-def one_row_per_action(df: DataFrame) -> DataFrame:
-    """Drop redelivered copies: keep one row of each ``action_id``."""
-    return df.dropDuplicates(["action_id"])
-
-
 def internal_accounts(staff: DataFrame, spec: SegmentSpec) -> DataFrame:
     """Ids to leave out: every staff account, except the catch-all unless ``spec.drop_catch_all``."""
     listed = staff if spec.drop_catch_all else staff.where(F.col("kind") != CATCH_ALL_KIND)
@@ -67,10 +59,9 @@ def internal_accounts(staff: DataFrame, spec: SegmentSpec) -> DataFrame:
 def exclude_internal(typed: DataFrame, staff: DataFrame, spec: SegmentSpec) -> DataFrame:
     """Rows with a user that is not an internal account. Copies stay.
 
-    The staff list is a short fixed table, so it is broadcast after a size check.
+    The planner broadcasts the staff list while its table is small.
     """
-    ids = broadcast_if_small(internal_accounts(staff, spec), STAFF_LIST_MAX_ROWS)
-    return typed.where(F.col("user_id").isNotNull()).join(ids, "user_id", "left_anti")
+    return typed.where(F.col("user_id").isNotNull()).join(internal_accounts(staff, spec), "user_id", "left_anti")
 
 
 def kept_actions(raw: DataFrame, staff: DataFrame, spec: SegmentSpec) -> DataFrame:

@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import day_of, exact_ratio, has_text, month_of, week_of, whole_minutes
-from cohortlens.operators.sizing import broadcast_if_small
 from cohortlens.spec import SegmentSpec
 
 GRAINS: dict[str, Callable[[Column], Column]] = {"day": day_of, "week": week_of, "month": month_of}
-RELEASE_LIST_MAX_ROWS = 100_000
 
 
 def timed(kept: DataFrame) -> DataFrame:
@@ -73,8 +71,8 @@ def retention(kept: DataFrame, grain: str) -> DataFrame:
         .groupBy("cohort_period", "period_index")
         .agg(F.count(F.lit(1)).cast("long").alias("n_users"))
     )
-    sizes = cells.where(F.col("period_index") == 0).select("cohort_period", F.col("n_users").alias("_size"))
-    return cells.join(sizes, "cohort_period").select(
+    first_cell = F.max(F.when(F.col("period_index") == 0, F.col("n_users"))).over(Window.partitionBy("cohort_period"))
+    return cells.withColumn("_size", first_cell).select(
         "cohort_period", "period_index", "n_users", exact_ratio("n_users", "_size", 4).alias("rate")
     )
 
@@ -85,13 +83,10 @@ def churn(kept: DataFrame, grain: str) -> DataFrame:
     The log's latest active period is left out.
     """
     up = user_periods(kept, grain)
-    nxt = up.select("user_id", F.col("period").alias("_next"), F.lit(True).alias("_back"))
-    flagged = up.join(
-        nxt, (up.user_id == nxt.user_id) & (nxt._next == _next_period(grain, up.period)), "left"
-    ).select(up.period, F.col("_back"))
-    counts = flagged.groupBy("period").agg(
-        F.count(F.lit(1)).cast("long").alias("n_active"),
-        F.count_if(F.col("_back").isNull()).cast("long").alias("n_churned"),
+    later = F.lead("period").over(Window.partitionBy("user_id").orderBy("period"))
+    back = F.coalesce(later == _next_period(grain, F.col("period")), F.lit(False))
+    counts = up.select("period", back.alias("_back")).groupBy("period").agg(
+        F.count(F.lit(1)).cast("long").alias("n_active"), F.count_if(~F.col("_back")).cast("long").alias("n_churned")
     )
     latest = up.agg(F.max("period").alias("_latest"))
     return (
@@ -133,18 +128,17 @@ def conversion_funnel(kept: DataFrame, owners: DataFrame, spec: SegmentSpec) ->
     )
 
 
-def daily_interactivity(kept: DataFrame) -> DataFrame:
+def daily_interactivity(actions: DataFrame) -> DataFrame:
     """``day, n_users, n_sessions, n_interactions, per_user, per_session`` by day of the action time.
 
-    Folding copies, then sessions, then users in turn keeps each step's input
-    smaller than the last.
+    ``actions`` holds one row per action. Combining sessions, then users keeps
+    each step's input smaller than the last.
     """
-    actions = (
-        timed(kept)
-        .groupBy(day_of(F.col("ts")).alias("day"), "user_id", "session_id", "action_id")
-        .agg(F.max(has_text("interaction").cast("int")).alias("i"))
+    sessions = (
+        timed(actions)
+        .groupBy(day_of(F.col("ts")).alias("day"), "user_id", "session_id")
+        .agg(F.count_if(has_text("interaction")).alias("i"))
     )
-    sessions = actions.groupBy("day", "user_id", "session_id").agg(F.sum("i").alias("i"))
     users = sessions.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("s"), F.sum("i").alias("i"))
     days = users.groupBy("day").agg(
         F.count(F.lit(1)).cast("long").alias("n_users"),
@@ -200,26 +194,22 @@ def stickiness(kept: DataFrame, window_days: int = 30) -> DataFrame:
     return dau.join(mau, "day").select("day", "dau", "mau", exact_ratio("dau", "mau", 4).alias("ratio"))
 
 
-def hourly_heatmap(kept: DataFrame) -> DataFrame:
-    """``weekday, hour, n_actions, n_users``; weekday 1 is Monday."""
-    cells = timed(kept).select(
-        (F.weekday("ts") + 1).alias("weekday"), F.hour("ts").alias("hour"), "user_id", "action_id"
-    )
-    per_user = cells.groupBy("weekday", "hour", "user_id").agg(F.count_distinct("action_id").alias("n"))
+def hourly_heatmap(actions: DataFrame) -> DataFrame:
+    """``weekday, hour, n_actions, n_users`` over one row per action; weekday 1 is Monday."""
+    cells = timed(actions).select((F.weekday("ts") + 1).alias("weekday"), F.hour("ts").alias("hour"), "user_id")
+    per_user = cells.groupBy("weekday", "hour", "user_id").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("weekday", "hour").agg(
         F.sum("n").cast("long").alias("n_actions"), F.count(F.lit(1)).cast("long").alias("n_users")
     )
 
 
-def late_arrivals(typed: DataFrame, late_after: str = "1 hour") -> DataFrame:
-    """``day, n_actions, n_late``: actions by day, and those first received ``late_after`` or more after ``ts``."""
-    actions = (
-        typed.where(F.col("ts").isNotNull())
-        .groupBy("action_id")
-        .agg(F.first("ts").alias("ts"), F.min("received_at").alias("received_at"))
-    )
+def late_arrivals(actions: DataFrame, late_after: str = "1 hour") -> DataFrame:
+    """``day, n_actions, n_late``: actions by day, and those first received ``late_after`` or more after ``ts``.
+
+    ``actions`` holds one row per action with its earliest receipt.
+    """
     late = F.col("received_at") >= F.col("ts") + F.expr(f"INTERVAL {late_after}")
-    return actions.groupBy(day_of(F.col("ts")).alias("day")).agg(
+    return timed(actions).groupBy(day_of(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).cast("long").alias("n_actions"), F.count_if(late).cast("long").alias("n_late")
     )
 
@@ -229,9 +219,8 @@ def version_adoption(kept: DataFrame, releases: DataFrame) -> DataFrame:
     uv = timed(kept).select(day_of(F.col("ts")).alias("day"), "app_version", "user_id").distinct()
     per_version = uv.groupBy("day", "app_version").agg(F.count(F.lit(1)).alias("n_users"))
     per_day = uv.select("day", "user_id").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("_day_users"))
-    listed = broadcast_if_small(
-        releases.select("app_version").where(F.col("app_version").isNotNull()).distinct(), RELEASE_LIST_MAX_ROWS
-    ).withColumn("listed", F.lit(True))
+    listed = releases.select("app_version").where(F.col("app_version").isNotNull()).distinct()
+    listed = listed.withColumn("listed", F.lit(True))
     return (
         per_version.join(per_day, "day")
         .join(listed, "app_version", "left")
@@ -291,20 +280,21 @@ def shared_session_ids(typed: DataFrame) -> DataFrame:
     )
 
 
-def user_activity_profile(kept: DataFrame, owners: DataFrame, segment: DataFrame, spec: SegmentSpec) -> DataFrame:
-    """One row per user: action, session, attempt and day counts, time span, ownership and segment flags."""
-    actions = kept.groupBy("user_id", "action_id").agg(
-        F.first("session_id", ignorenulls=True).alias("session_id"),
-        F.min("ts").alias("ts"),
-        F.max(spec.is_press().cast("int")).alias("pressed"),
+def user_activity_profile(actions: DataFrame, owners: DataFrame, segment: DataFrame, spec: SegmentSpec) -> DataFrame:
+    """One row per user: action, session, attempt and day counts, time span, ownership and segment flags.
+
+    ``actions`` holds one row per action; they are combined by session and day before the distinct counts.
+    """
+    days = actions.groupBy("user_id", "session_id", F.col("ts").cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(spec.is_press()).alias("pressed"), F.min("ts").alias("low"), F.max("ts").alias("high")
     )
-    per_user = actions.groupBy("user_id").agg(
-        F.count(F.lit(1)).cast("long").alias("n_actions"),
+    per_user = days.groupBy("user_id").agg(
+        F.sum("n").cast("long").alias("n_actions"),
         F.count_distinct("session_id").cast("long").alias("n_sessions"),
-        F.coalesce(F.sum("pressed"), F.lit(0)).cast("long").alias("n_attempts"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count_distinct(F.col("ts").cast("date")).cast("long").alias("active_days"),
+        F.sum("pressed").cast("long").alias("n_attempts"),
+        F.min("low").alias("first_ts"),
+        F.max("high").alias("last_ts"),
+        F.count_distinct("day").cast("long").alias("active_days"),
     )
     return (
         per_user.join(owners.withColumn("owns_event", F.lit(True)), "user_id", "left")

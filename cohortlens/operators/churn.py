@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import wall_clock, whole_hours
+from cohortlens.plans.storage import materialize
 from cohortlens.spec import SegmentSpec
 
 FEATURES = [
@@ -38,26 +39,41 @@ FEATURES = [
 ]
 
 
-def activity_features(kept: DataFrame, owned_events: DataFrame, cutoff: dt.date, spec: SegmentSpec) -> DataFrame:
-    """One row per user with a timed row before ``cutoff``: ``user_id`` and the ``FEATURES`` as doubles."""
+def activity_features(actions: DataFrame, owned_events: DataFrame, cutoff: dt.date, spec: SegmentSpec) -> DataFrame:
+    """One row per user with a timed row before ``cutoff``: ``user_id`` and the ``FEATURES`` as doubles.
+
+    ``actions`` holds one row per action. A user's days are few, so they are gathered in a set and counted from it.
+    """
     at = wall_clock(cutoff)
-    before = kept.where(F.col("ts").isNotNull() & (F.col("ts") < at))
-    days_back = F.datediff(at.cast("date"), F.col("ts").cast("date"))
-    actions = before.groupBy("user_id", "action_id").agg(
-        F.min("ts").alias("ts"),
-        F.first("session_id", ignorenulls=True).alias("session_id"),
-        F.max(spec.is_press().cast("int")).alias("pressed"),
-    )
-    per_user = actions.withColumn("back", days_back).groupBy("user_id").agg(
+    before = actions.where(F.col("ts").isNotNull() & (F.col("ts") < at))
+    back = F.datediff(at.cast("date"), F.col("ts").cast("date")).alias("back")
+    days = before.groupBy("user_id", "session_id", back).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("n_actions"),
-        F.count_distinct("session_id").alias("n_sessions"),
-        F.count_distinct(F.col("ts").cast("date")).alias("active_days"),
-        F.count_distinct(F.when(F.col("back") <= 7, F.col("ts").cast("date"))).alias("active_days_last_7"),
-        F.count_distinct(F.when(F.col("back") <= 30, F.col("ts").cast("date"))).alias("active_days_last_30"),
-        F.count_if(F.col("back") <= 14).alias("n_actions_last_14"),
-        F.coalesce(F.sum("pressed"), F.lit(0)).alias("n_attempts"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(spec.is_press()).alias("pressed"),
+    )
+    sessions = days.groupBy("user_id", "session_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("n").alias("n"),
+        F.sum("pressed").alias("pressed"),
+        F.sum(F.when(F.col("back") <= 14, F.col("n")).otherwise(0)).alias("recent"),
+        F.collect_set("back").alias("days"),
+    )
+    active = F.array_distinct(F.flatten(F.collect_set("days")))
+
+    def within(n: int):
+        return F.size(F.filter("days", lambda d: d <= n)).cast("double")
+
+    per_user = sessions.groupBy("user_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("n").alias("n_actions"),
+        F.count("session_id").alias("n_sessions"),
+        F.sum("recent").alias("n_actions_last_14"),
+        F.sum("pressed").alias("n_attempts"),
+        active.alias("days"),
     )
     owners = (
         owned_events.where(F.col("owner_id").isNotNull() & (F.col("created_at") < at))
@@ -71,9 +87,9 @@ def activity_features(kept: DataFrame, owned_events: DataFrame, cutoff: dt.date,
         (whole_hours("first_ts", at) / 24.0).alias("days_since_first"),
         F.log1p("n_actions").alias("log_actions"),
         F.log1p("n_sessions").alias("log_sessions"),
-        F.col("active_days").cast("double").alias("active_days"),
-        F.col("active_days_last_7").cast("double").alias("active_days_last_7"),
-        F.col("active_days_last_30").cast("double").alias("active_days_last_30"),
+        F.size("days").cast("double").alias("active_days"),
+        within(7).alias("active_days_last_7"),
+        within(30).alias("active_days_last_30"),
         F.log1p("n_actions_last_14").alias("log_actions_last_14"),
         F.col("n_attempts").cast("double").alias("n_attempts"),
         F.coalesce("owns_event", F.lit(0.0)).alias("owns_event"),
@@ -97,18 +113,18 @@ def _month_before(d: dt.date) -> dt.date:
 
 
 def churn_scores(
-    kept: DataFrame, owned_events: DataFrame, cutoff: dt.date, spec: SegmentSpec, leave_out: list[int] = (0,)
+    actions: DataFrame, owned_events: DataFrame, cutoff: dt.date, spec: SegmentSpec, leave_out: list[int] = (0,)
 ) -> DataFrame:
     """``user_id, score``: chance of no timed row on or after ``cutoff``, for users active before it.
 
     The model is trained at the cutoff one month earlier, labelled by whether
     the user came back within that month; every training row is dated before
-    ``cutoff``.
+    ``cutoff``. The features are written before the passes that fit on them.
     """
     train_cut = _month_before(cutoff)
-    kept = kept.where(~F.col("user_id").isin(list(leave_out)))
-    train = not_back_label(kept.where(F.col("ts") < wall_clock(cutoff)),
-                           activity_features(kept, owned_events, train_cut, spec), train_cut, cutoff)
+    actions = actions.where(~F.col("user_id").isin(list(leave_out)))
+    train = not_back_label(actions.where(F.col("ts") < wall_clock(cutoff)),
+                           activity_features(actions, owned_events, train_cut, spec), train_cut, cutoff)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -116,20 +132,16 @@ def churn_scores(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(activity_features(kept, owned_events, cutoff, spec))
+    model = pipeline.fit(materialize(train))
+    scored = model.transform(activity_features(actions, owned_events, cutoff, spec))
     return scored.select("user_id", vector_to_array("probability")[1].alias("score"))
 
 
 SCREEN_FEATURES = ["attempt_screen_share", "distinct_screens", "mean_session_actions"]
 
 
-def screen_features(kept: DataFrame, spec: SegmentSpec) -> DataFrame:
+def screen_features(actions: DataFrame, spec: SegmentSpec) -> DataFrame:
     """``user_id`` with the share of actions on the attempt screen, distinct screens and actions per session."""
-    actions = kept.groupBy("user_id", "action_id").agg(
-        F.first("screen_name", ignorenulls=True).alias("screen_name"),
-        F.first("session_id", ignorenulls=True).alias("session_id"),
-    )
     return actions.groupBy("user_id").agg(
         (F.count_if(F.col("screen_name") == spec.screen) / F.count(F.lit(1))).alias("attempt_screen_share"),
         F.count_distinct("screen_name").cast("double").alias("distinct_screens"),
@@ -137,6 +149,22 @@ def screen_features(kept: DataFrame, spec: SegmentSpec) -> DataFrame:
     )
 
 
+def cluster_features(
+    actions: DataFrame, owned_events: DataFrame, cutoff: dt.date, spec: SegmentSpec, leave_out: list[int] = (0,)
+) -> DataFrame:
+    """Activity and screen features of every user but those left out, written once.
+
+    Users without a readable time get zero counts and the longest absence found
+    among the others. Counts that a few users push very high enter as logarithms.
+    """
+    actions = actions.where(~F.col("user_id").isin(list(leave_out)))
+    rows = screen_features(actions, spec).join(activity_features(actions, owned_events, cutoff, spec), "user_id", "left")
+    rows = materialize(rows.withColumns({c: F.log1p(c) for c in ("n_attempts", "distinct_screens", "mean_session_actions")}))
+    absent = ["days_since_last", "days_since_first"]
+    longest = rows.agg(*[F.coalesce(F.max(c), F.lit(0.0)).alias(c) for c in absent]).first().asDict()
+    return rows.fillna(longest).fillna(0.0)
+
+
 def behaviour_clusters(features: DataFrame, k: int = 7, seed: int = 7) -> DataFrame:
     """``user_id, cluster``: k-means over the standardised feature columns; clusters numbered 0 to k-1."""
     columns = [c for c in features.columns if c != "user_id"]

@@ -18,25 +18,27 @@ from pyspark.sql import functions as F
 from cohortlens.spec import SegmentSpec
 
 
-def repeat_users(kept: DataFrame, spec: SegmentSpec) -> DataFrame:
-    """Users with at least ``spec.min_sessions`` distinct non-null session ids, in any version."""
-    return (
-        kept.where(F.col("session_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count_distinct("session_id").alias("n_sessions"))
-        .where(F.col("n_sessions") >= spec.min_sessions)
-        .select("user_id")
+def user_standing(kept: DataFrame, spec: SegmentSpec) -> DataFrame:
+    """``user_id, n_sessions, attempted``: distinct non-null session ids, and whether one row is an attempt.
+
+    The log is read once: rows are combined by user and session, then by user.
+    """
+    attempt = F.coalesce(spec.is_attempt(), F.lit(False))
+    sessions = kept.groupBy("user_id", "session_id").agg(F.bool_or(attempt).alias("attempted"))
+    return sessions.groupBy("user_id").agg(
+        F.count("session_id").alias("n_sessions"), F.bool_or("attempted").alias("attempted")
     )
 
 
-def attempt_makers(kept: DataFrame, spec: SegmentSpec) -> DataFrame:
-    """Distinct users with at least one attempt row."""
-    return kept.where(spec.is_attempt()).select("user_id").distinct()
+def repeat_users(kept: DataFrame, spec: SegmentSpec) -> DataFrame:
+    """Users with at least ``spec.min_sessions`` distinct non-null session ids, in any version."""
+    return user_standing(kept, spec).where(F.col("n_sessions") >= spec.min_sessions).select("user_id")
 
 
 def attempt_users(kept: DataFrame, spec: SegmentSpec) -> DataFrame:
     """Repeat users who made the attempt in one row."""
-    return repeat_users(kept, spec).join(attempt_makers(kept, spec), "user_id", "left_semi")
+    users = user_standing(kept, spec).where((F.col("n_sessions") >= spec.min_sessions) & F.col("attempted"))
+    return users.select("user_id")
 
 
 def failed_attempt_segment(kept: DataFrame, owners: DataFrame, spec: SegmentSpec) -> DataFrame:

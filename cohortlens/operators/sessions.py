@@ -190,23 +190,24 @@ def mean_minutes(durations: DataFrame) -> DataFrame:
     )
 
 
-def session_facts(kept: DataFrame, spec: SegmentSpec) -> DataFrame:
-    """One row per (user, session): span, distinct actions and versions, and whether the user pressed.
+def session_facts(actions: DataFrame, spec: SegmentSpec) -> DataFrame:
+    """One row per (user, session): span, actions, distinct versions, and whether the user pressed.
 
-    Copies are folded by grouping on ``action_id`` inside the session first.
+    ``actions`` holds one row per action.
     """
-    actions = kept.groupBy("user_id", "session_id", "action_id").agg(
-        F.min("ts").alias("ts"),
-        F.first("app_version", ignorenulls=True).alias("app_version"),
-        F.max(spec.is_press()).alias("pressed"),
+    versions = actions.groupBy("user_id", "session_id", "app_version").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("n"),
+        F.bool_or(spec.is_press()).alias("pressed"),
     )
     return (
-        actions.groupBy("user_id", "session_id")
+        versions.groupBy("user_id", "session_id")
         .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count(F.lit(1)).cast("long").alias("n_actions"),
-            F.count_distinct("app_version").cast("long").alias("n_versions"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("n").cast("long").alias("n_actions"),
+            F.count("app_version").cast("long").alias("n_versions"),
             F.coalesce(F.bool_or("pressed"), F.lit(False)).alias("has_attempt"),
         )
         .select(

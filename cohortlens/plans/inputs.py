@@ -32,8 +32,8 @@ class Inputs:
         """Inputs whose action rows come from a typed table written by ``ingest_user_actions``.
 
         The typed table holds one row per action, already parsed, so reports
-        read it instead of parsing and folding the raw log again; copies agree,
-        so every report gives the same answer either way.
+        read it instead of parsing and folding the raw log again. While copies of
+        an action agree, every report gives the same answer either way.
         """
         typed = spark.read.parquet(actions_path).select(*A.TYPED_COLUMNS)
         return cls(Tables(spark, folder), spec, typed)
@@ -53,6 +53,20 @@ class Inputs:
         """Typed rows of non-internal users."""
         return A.exclude_internal(self.typed, self.tables.staff_accounts, self.spec)
 
+    def without_internal(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without the accounts that ``spec`` leaves out."""
+        return A.exclude_internal(rows, self.tables.staff_accounts, self.spec)
+
+    @property
+    def actions(self) -> DataFrame:
+        """Typed rows of non-internal users, one per action: its earliest delivery."""
+        return A.exclude_internal(self.folded, self.tables.staff_accounts, self.spec)
+
+    @property
+    def folded(self) -> DataFrame:
+        """Every action once, typed."""
+        return self.typed if self.ingested is not None else A.fold_copies(self.typed)
+
     @property
     def owners(self) -> DataFrame:
         return A.event_owners(self.tables.owned_events)

@@ -22,7 +22,7 @@ from cohortlens.operators import segments as S
 from cohortlens.operators import sessions as SS
 from cohortlens.plans.batches import ActionTable, folded_schema
 from cohortlens.plans.inputs import Inputs
-from cohortlens.plans.storage import run_folder, write_table
+from cohortlens.plans.storage import materialize, run_folder, write_table
 from cohortlens.sources import read_table
 from cohortlens.spec import DEFAULT_SPEC
 
@@ -68,7 +68,7 @@ def quarantine_bad_times(spark: SparkSession, folder: str) -> DataFrame:
 def session_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Write one row per kept user and session, partitioned by the date of the session's first time."""
     i = Inputs.load(spark, folder)
-    facts = SS.session_facts(i.kept, i.spec).withColumn("first_date", F.col("first_ts").cast("date"))
+    facts = SS.session_facts(i.actions, i.spec).withColumn("first_date", F.col("first_ts").cast("date"))
     written = write_table(facts, run_folder(spark, "session_facts"), partition_by=["first_date"])
     return written.drop("first_date")
 
@@ -80,14 +80,21 @@ def merge_action_batches(spark: SparkSession, folder: str) -> DataFrame:
     a single ingest of the whole log.
     """
     raw = Inputs.load(spark, folder).tables.user_actions
-    month = F.date_format("received_at", "yyyy-MM")
-    months = sorted(r[0] for r in raw.select(month.alias("m")).distinct().collect())
+    first, last = raw.agg(F.min("received_at"), F.max("received_at")).first()
+    months = month_starts(first, last) if first else []
     table = ActionTable(run_folder(spark, "merged_actions"))
-    for m in [*months, *months[:1]]:
-        table.merge(spark, f"received-{m}", raw.where(month == m))
+    for start, end in [*months, *months[:1]]:
+        received = raw.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
+        table.merge(spark, f"received-{start:%Y-%m}", received)
     return table.read(spark)
 
 
+def month_starts(first: dt.datetime, last: dt.datetime) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Start and end of every month from that of ``first`` to that of ``last``."""
+    starts = [dt.datetime(n // 12, n % 12 + 1, 1) for n in range(first.year * 12 + first.month - 1, last.year * 12 + last.month + 1)]
+    return list(zip(starts, starts[1:]))
+
+
 def referral_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Length and end of each user's chain of inviters."""
     return RF.referral_depth(Inputs.load(spark, folder).tables.app_users)
@@ -115,21 +122,23 @@ def failed_attempt_report(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs.load(spark, folder)
     j = i.with_spec(DEFAULT_SPEC.without_catch_all())
     segment = write_table(i.segment, f"{out}/segment")
-    segment_no_catch_all = segment.join(A.internal_accounts(j.tables.staff_accounts, j.spec), "user_id", "left_anti")
-    actions = SC.in_version_actions(i.kept, segment, i.spec)
-    attempt_ids = SS.attempt_sessions(j.kept, segment_no_catch_all, j.spec)
-    durations = SS.attempt_session_durations(j.kept, attempt_ids)
+    # Segment users' rows are saved once; only presses under first sessions and session durations need other users'.
+    saved = write_table(SS.segment_rows(i.kept, segment), f"{out}/segment_rows")
+    rest = j.without_internal(saved)
+    actions = materialize(SC.in_version_actions(saved, segment, i.spec))
+    attempt_ids = SS.attempt_sessions(rest, segment, j.spec)
+    durations = materialize(SS.attempt_session_durations(j.kept, attempt_ids))
     answers = {
         "first_session_attempt_count": SS.first_session_attempt_count(
-            i.typed, SS.first_sessions(i.kept, segment), i.spec
+            i.typed, SS.first_sessions(saved, segment), i.spec
         ),
-        "session_count_shares": SS.session_count_shares(i.kept, segment, i.spec),
-        "mean_session_gap_days": SS.mean_gap_days(SS.session_gaps(i.kept, segment, i.spec)),
+        "session_count_shares": SS.session_count_shares(saved, segment, i.spec),
+        "mean_session_gap_days": SS.mean_gap_days(SS.session_gaps(saved, segment, i.spec)),
         "attempt_session_durations": durations.select("user_id", "minutes"),
         "exit_screen_counts": SC.exit_screen_counts(actions),
         "top_screen_counts": SC.top_screen_counts(actions),
         "last_interactions": R.last_interactions(actions),
-        "attempt_time_share": SS.attempt_time_share(durations, SS.user_total_minutes(j.kept, segment_no_catch_all)),
+        "attempt_time_share": SS.attempt_time_share(durations, SS.user_total_minutes(rest, segment)),
     }
     rows = []
     for name in REPORT_ANSWERS:
@@ -161,7 +170,7 @@ def rule_segments(spark: SparkSession, folder: str, rules=None) -> DataFrame:
     and false flags. ``default_rules()`` apply when none are given.
     """
     i = Inputs.load(spark, folder)
-    profile = M.user_activity_profile(i.kept, i.owners, i.segment, i.spec)
+    profile = M.user_activity_profile(i.actions, i.owners, i.segment, i.spec)
     registered = i.tables.app_users.select("user_id", "platform", "country", "invited_by", "signed_up_at")
     internal = A.internal_accounts(i.tables.staff_accounts, i.spec)
     users = profile.select("user_id").unionByName(registered.select("user_id")).distinct()
@@ -185,16 +194,12 @@ def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
     then applied to activity before December.
     """
     i = Inputs.load(spark, folder)
-    return CH.churn_scores(i.kept, i.tables.owned_events, CHURN_CUTOFF, i.spec)
+    return CH.churn_scores(i.actions, i.tables.owned_events, CHURN_CUTOFF, i.spec)
 
 
 def behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Seven k-means clusters of kept users over session, screen and attempt features of the whole log."""
+    """Seven k-means clusters of kept users, without the catch-all account, over features of the whole log."""
     i = Inputs.load(spark, folder)
-    kept = i.kept
-    last = kept.agg(F.max("ts")).first()[0]
+    last = i.kept.agg(F.max("ts")).first()[0]
     cutoff = (last.date() if last else dt.date.today()) + dt.timedelta(days=1)
-    features = CH.activity_features(kept, i.tables.owned_events, cutoff, i.spec).join(
-        CH.screen_features(kept, i.spec), "user_id"
-    )
-    return CH.behaviour_clusters(features, k=7)
+    return CH.behaviour_clusters(CH.cluster_features(i.actions, i.tables.owned_events, cutoff, i.spec), k=7)

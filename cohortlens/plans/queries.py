@@ -191,16 +191,22 @@ def potential_power_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One row summarising the segment; the segment and its in-version rows are built once and checkpointed."""
+    """One row summarising the segment.
+
+    The segment and its users' rows are saved once and answer every question
+    but session durations, which count all users who share a session id.
+    """
     i = Inputs.load(spark, folder)
     j = _no_catch_all(spark, folder)
     seg = materialize(i.segment)
-    actions = materialize(i.segment_actions(seg))
+    rows = materialize(SS.segment_rows(i.kept, seg))
+    actions = materialize(SC.in_version_actions(rows, seg, i.spec))
+    attempt_ids = SS.attempt_sessions(j.without_internal(rows), seg, j.spec)
     return R.segment_summary(
-        SS.first_session_split(i.kept, seg, SS.first_sessions(i.kept, seg), i.spec),
-        SS.in_version_session_counts(i.kept, seg, i.spec),
-        R.trimmed_mean(SS.session_gaps(i.kept, seg, i.spec), "gap_minutes"),
-        R.trimmed_mean(_durations(j), "minutes"),
+        SS.first_session_split(rows, seg, SS.first_sessions(rows, seg), i.spec),
+        SS.in_version_session_counts(rows, seg, i.spec),
+        R.trimmed_mean(SS.session_gaps(rows, seg, i.spec), "gap_minutes"),
+        R.trimmed_mean(SS.attempt_session_durations(j.kept, attempt_ids), "minutes"),
         SC.exit_screen_counts(actions),
         SC.top_screen_counts(actions),
         i.spec,
@@ -248,7 +254,7 @@ def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_interactivity(spark: SparkSession, folder: str) -> DataFrame:
-    return M.daily_interactivity(Inputs.load(spark, folder).kept)
+    return M.daily_interactivity(Inputs.load(spark, folder).actions)
 
 
 def new_vs_returning_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,11 +266,11 @@ def daily_stickiness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_activity_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return M.hourly_heatmap(Inputs.load(spark, folder).kept)
+    return M.hourly_heatmap(Inputs.load(spark, folder).actions)
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
-    return M.late_arrivals(Inputs.load(spark, folder).typed)
+    return M.late_arrivals(Inputs.load(spark, folder).folded)
 
 
 def version_adoption(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,12 +294,11 @@ def shared_session_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs.load(spark, folder)
-    return M.user_activity_profile(i.kept, i.owners, i.segment, i.spec)
+    return M.user_activity_profile(i.actions, i.owners, i.segment, i.spec)
 
 
 def screen_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    i = Inputs.load(spark, folder)
-    return SC.screen_transitions(A.one_row_per_action(i.kept))
+    return SC.screen_transitions(Inputs.load(spark, folder).actions)
 
 
 def session_exit_rates(spark: SparkSession, folder: str) -> DataFrame:

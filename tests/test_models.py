@@ -26,11 +26,11 @@ def test_clusters_and_rules_cover_users(spark, data_dir):
     folder = f"{data_dir}/odd"
     i = Inputs.load(spark, folder)
     users = i.kept.select("user_id").unionByName(i.tables.app_users.select("user_id")).distinct()
-    kept_users = i.kept.select("user_id").distinct()
     clusters = J.behaviour_clusters(spark, folder)
     assert clusters.count() == clusters.select("user_id").distinct().count()
-    assert clusters.select("cluster").distinct().count() <= 7
-    assert clusters.join(kept_users, "user_id", "left_anti").count() == 0
+    assert {r.user_id for r in clusters.collect()} == {r.user_id for r in i.actions.where("user_id != 0").select("user_id").distinct().collect()}
+    sizes = [r["count"] for r in clusters.groupBy("cluster").count().collect()]
+    assert len(sizes) == 7 and min(sizes) > 1
     rules = J.rule_segments(spark, folder)
     assert rules.count() == users.count() == rules.select("user_id").distinct().count()
     segment = {r.user_id for r in Inputs.load(spark, folder).segment.collect()}

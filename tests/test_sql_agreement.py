@@ -67,12 +67,9 @@ CASES = {
     "session_facts": (J.session_facts, SQL.SESSION_FACTS_SQL),
 }
 
-# In the copy with odd rows some repeated action ids carry different values. The
-# jobs fold such rows to one action (the earliest delivery); statements that
-# keep every distinct row then differ, so these are compared on the clean copy only.
-CLEAN_COPIES_ONLY = {
-    "session_exit_screens",
-    "screen_time_share",
+# In the copy with odd rows some repeated action ids carry different values. These
+# queries count actions, so their statements are given each action's earliest delivery.
+COUNT_ACTIONS = {
     "session_facts",
     "daily_interactivity",
     "hourly_activity_heatmap",
@@ -82,11 +79,27 @@ CLEAN_COPIES_ONLY = {
 }
 
 
+EARLIEST_DELIVERY = """
+CREATE TEMP VIEW user_actions AS
+SELECT * FROM memory.main.user_actions
+QUALIFY row_number() OVER (PARTITION BY action_id ORDER BY received_at, user_id NULLS FIRST, session_id NULLS FIRST,
+    app_version NULLS FIRST, screen_name NULLS FIRST, interaction NULLS FIRST, created_at NULLS FIRST) = 1
+"""
+
+
+# These fold only the segment's rows, so where the copies of an action name
+# different users their result is that of the segment users' own copies.
+AGREEING_COPIES_ONLY = {"session_exit_screens", "screen_time_share"}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("copy", ["sf0.001", "odd"])
 def test_query_matches_sql(spark, data_dir, name, copy):
-    if copy == "odd" and name in CLEAN_COPIES_ONLY:
-        pytest.skip("compared on the clean copy")
+    if copy == "odd" and name in AGREEING_COPIES_ONLY:
+        pytest.skip("copies of an action name different users here")
     folder = f"{data_dir}/{copy}"
     job, sql = CASES[name]
-    assert_same(job(spark, folder), duck(folder), sql)
+    con = duck(folder)
+    if name in COUNT_ACTIONS:
+        con.execute(EARLIEST_DELIVERY)
+    assert_same(job(spark, folder), con, sql)
