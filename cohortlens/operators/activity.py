@@ -311,3 +311,71 @@ def user_activity_profile(actions: DataFrame, owners: DataFrame, segment: DataFr
             F.coalesce("in_segment", F.lit(False)).alias("in_segment"),
         )
     )
+
+
+def conversion_by_period(kept: DataFrame, owned_events: DataFrame, spec: SegmentSpec) -> DataFrame:
+    """``grain, period, n_active, n_attempted, n_converted, attempt_rate, conversion_rate`` for each week and month.
+
+    Users are combined by day first; a user is converted in a period if they own
+    an event created before its end.
+    """
+    day = day_of(F.col("ts")).alias("day")
+    attempt = F.coalesce(spec.is_attempt(), F.lit(False))
+    days = timed(kept).groupBy("user_id", day).agg(F.bool_or(attempt).alias("attempted"))
+    owned = owned_events.where(F.col("owner_id").isNotNull()).groupBy(F.col("owner_id").alias("user_id"))
+    owned = owned.agg(F.min("created_at").alias("_owned_at"))
+    periods = F.inline(
+        F.array(*[F.struct(F.lit(g).alias("grain"), F.trunc("day", g).alias("period")) for g in ("week", "month")])
+    )
+    users = days.select("user_id", "attempted", periods).groupBy("grain", "period", "user_id").agg(F.bool_or("attempted").alias("attempted"))
+    end = F.when(F.col("grain") == "week", _next_period("week", F.col("period"))).otherwise(_next_period("month", F.col("period")))
+    converted = F.col("attempted") & (F.col("_owned_at") < end.cast("timestamp_ntz"))
+    counts = users.join(owned, "user_id", "left").groupBy("grain", "period").agg(
+        F.count(F.lit(1)).alias("n_active"), F.count_if("attempted").alias("n_attempted"), F.count_if(converted).alias("n_converted")
+    )
+    return counts.select(
+        "*",
+        exact_ratio("n_attempted", "n_active", 4).alias("attempt_rate"),
+        exact_ratio("n_converted", "n_attempted", 4).alias("conversion_rate"),
+    )
+
+
+def segment_engagement(kept: DataFrame, members: DataFrame, grain: str = "month", default: str = "other") -> DataFrame:
+    """Active users, churn and retention of each segment: ``segment, metric, period, period_index, n_users, n_base, rate``.
+
+    ``members`` gives each user's ``segment``, at most one; users without one are in ``default``.
+    ``active`` counts a period's users, ``churn`` those of them absent in the next period (not told for the log's
+    latest), and ``retention`` the users first seen in ``period`` who are active ``period_index`` periods later.
+    """
+    up = user_periods(kept, grain).join(members.select("user_id", "segment"), "user_id", "left")
+    up = up.withColumn("segment", F.coalesce("segment", F.lit(default)))
+    by_user = Window.partitionBy("user_id")
+    known = up.select(
+        "segment",
+        "period",
+        F.min("period").over(by_user).alias("cohort"),
+        F.lead("period").over(by_user.orderBy("period")).alias("later"),
+    )
+    back = F.coalesce(F.col("later") == _next_period(grain, F.col("period")), F.lit(False))
+    index = _period_step(grain, F.col("cohort"), F.col("period"))
+    cells = known.groupBy("segment", "period", "cohort", index.alias("period_index")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~back).alias("gone")
+    )
+    per_period = cells.groupBy("segment", "period").agg(F.sum("n").alias("n"), F.sum("gone").alias("gone"))
+    latest = F.max("period").over(Window.partitionBy())
+    none = F.lit(None)
+    active = per_period.select(
+        "segment", F.lit("active").alias("metric"), "period", F.lit(0).alias("period_index"), F.col("n").alias("n_users"), none.cast("long").alias("n_base")
+    )
+    churned = per_period.withColumn("_latest", latest).where("period < _latest").select(
+        "segment", F.lit("churn").alias("metric"), "period", F.lit(0).alias("period_index"), F.col("gone").alias("n_users"), F.col("n").alias("n_base")
+    )
+    size = F.max(F.when(F.col("period_index") == 0, F.col("n"))).over(Window.partitionBy("segment", "cohort"))
+    retained = cells.select(
+        "segment", F.lit("retention").alias("metric"), F.col("cohort").alias("period"), "period_index", F.col("n").alias("n_users"), size.alias("n_base")
+    )
+    rows = active.unionByName(churned).unionByName(retained)
+    return rows.select(
+        "segment", "metric", "period", F.col("period_index").cast("long").alias("period_index"), "n_users", "n_base",
+        exact_ratio("n_users", "n_base", 4).alias("rate"),
+    )

@@ -51,16 +51,10 @@ def segment_size_by_month(kept: DataFrame, owned_events: DataFrame, spec: Segmen
     return segment_size_by_period(kept, owned_events, spec, "month").withColumnRenamed("period", "month")
 
 
-def segment_size_by_period(kept: DataFrame, owned_events: DataFrame, spec: SegmentSpec, grain: str) -> DataFrame:
-    """The segment's size as it stood at the end of each month or week (from Monday): ``period, n_users``.
+def segment_spans(kept: DataFrame, owned_events: DataFrame, spec: SegmentSpec, grain: str) -> DataFrame:
+    """``enter, leave``: the month or week in which each user joins the segment, and that of their first owned event.
 
-    Only rows with a readable time count. A user's standing at a period end
-    follows from three times: when their ``min_sessions``-th distinct session
-    started, their first attempt, and their first owned event. They belong to
-    the segment from the period the later of the first two falls in, up to the
-    period before their first owned event. Each user adds +1 and -1 at those
-    periods and a running sum over the (few) periods gives the sizes, so the
-    segment is never rebuilt period by period.
+    Users who own an event by the end of the period in which they qualify never count; ``leave`` is null for those who stay.
     """
     timed = kept.where(F.col("ts").isNotNull())
     starts = (
@@ -81,7 +75,7 @@ def segment_size_by_period(kept: DataFrame, owned_events: DataFrame, spec: Segme
         .groupBy(F.col("owner_id").alias("user_id"))
         .agg(F.min("created_at").alias("owned_at"))
     )
-    spans = (
+    return (
         repeat_at.join(attempt_at, "user_id")
         .join(owned_at, "user_id", "left")
         .select(
@@ -90,6 +84,46 @@ def segment_size_by_period(kept: DataFrame, owned_events: DataFrame, spec: Segme
         )
         .where(F.col("leave").isNull() | (F.col("leave") > F.col("enter")))
     )
+
+
+def weekly_segment_flow(kept: DataFrame, owned_events: DataFrame, spec: SegmentSpec) -> DataFrame:
+    """``week, n_users, n_entered, n_left_as_owner``: the segment at the end of each week with actions, and who moved.
+
+    Running totals of entries and exits over the few weeks are compared between
+    the weeks that have actions, so an exit in a silent week shows in the next one.
+    """
+    spans = segment_spans(kept, owned_events, spec, "week")
+    weeks = kept.where(F.col("ts").isNotNull()).select(F.trunc(F.col("ts").cast("date"), "week").alias("week")).distinct()
+    events = (
+        spans.select(F.col("enter").alias("week"), F.lit(1).alias("i"), F.lit(0).alias("o"), F.lit(False).alias("shown"))
+        .unionByName(spans.where("leave IS NOT NULL").select(F.col("leave").alias("week"), F.lit(0).alias("i"), F.lit(1).alias("o"), F.lit(False).alias("shown")))
+        .unionByName(weeks.select("week", F.lit(0).alias("i"), F.lit(0).alias("o"), F.lit(True).alias("shown")))
+    )
+    per_week = events.groupBy("week").agg(F.sum("i").alias("i"), F.sum("o").alias("o"), F.bool_or("shown").alias("shown"))
+    by_week = Window.orderBy("week")
+    totals = per_week.select("week", "shown", F.sum("i").over(by_week).alias("i"), F.sum("o").over(by_week).alias("o")).where("shown")
+    before = [F.coalesce(F.lag(c).over(by_week), F.lit(0)) for c in ("i", "o")]
+    return totals.select(
+        "week",
+        (F.col("i") - F.col("o")).cast("long").alias("n_users"),
+        (F.col("i") - before[0]).cast("long").alias("n_entered"),
+        (F.col("o") - before[1]).cast("long").alias("n_left_as_owner"),
+    )
+
+
+def segment_size_by_period(kept: DataFrame, owned_events: DataFrame, spec: SegmentSpec, grain: str) -> DataFrame:
+    """The segment's size as it stood at the end of each month or week (from Monday): ``period, n_users``.
+
+    Only rows with a readable time count. A user's standing at a period end
+    follows from three times: when their ``min_sessions``-th distinct session
+    started, their first attempt, and their first owned event. They belong to
+    the segment from the period the later of the first two falls in, up to the
+    period before their first owned event. Each user adds +1 and -1 at those
+    periods and a running sum over the (few) periods gives the sizes, so the
+    segment is never rebuilt period by period.
+    """
+    timed = kept.where(F.col("ts").isNotNull())
+    spans = segment_spans(kept, owned_events, spec, grain)
     steps = spans.select(F.col("enter").alias("month"), F.lit(1).alias("step")).unionByName(
         spans.where(F.col("leave").isNotNull()).select(F.col("leave").alias("month"), F.lit(-1).alias("step"))
     )

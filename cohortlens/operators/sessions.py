@@ -221,3 +221,28 @@ def session_facts(actions: DataFrame, spec: SegmentSpec) -> DataFrame:
             "has_attempt",
         )
     )
+
+
+def session_facts_by_version(actions: DataFrame, releases: DataFrame, spec: SegmentSpec) -> DataFrame:
+    """One row per (user, session, version) with its span, actions, whether the user pressed, and whether it is a release.
+
+    ``actions`` holds one row per action; a null session or version is a value of its own.
+    """
+    rows = actions.groupBy("user_id", "session_id", "app_version").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).cast("long").alias("n_actions"),
+        F.coalesce(F.bool_or(spec.is_press()), F.lit(False)).alias("has_attempt"),
+    )
+    listed = releases.select("app_version", F.lit(True).alias("_listed")).distinct()
+    return rows.join(listed, "app_version", "left").select(
+        "user_id",
+        "session_id",
+        "app_version",
+        "first_ts",
+        "last_ts",
+        whole_minutes("first_ts", "last_ts").alias("minutes"),
+        "n_actions",
+        "has_attempt",
+        F.coalesce("_listed", F.lit(False)).alias("listed"),
+    )

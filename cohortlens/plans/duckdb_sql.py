@@ -503,3 +503,54 @@ SELECT e.start AS user_id, CAST(len(e.path) - 1 AS BIGINT) AS depth, e.path[len(
   coalesce(u.invited_by IN (SELECT user_id FROM app_users) AND list_contains(e.path, u.invited_by), false)
     AS in_cycle
 FROM ends e JOIN app_users u ON u.user_id = e.path[len(e.path)]"""
+
+# Over actions counted once: the earliest delivery of each.
+FOLDED = f"folded AS ({INGEST_USER_ACTIONS_SQL})"
+FOLDED_KEPT = (
+    "kept AS (SELECT * FROM folded WHERE user_id IS NOT NULL AND user_id NOT IN "
+    "(SELECT user_id FROM staff_accounts WHERE kind <> 'catch_all'))"
+)
+ATTEMPT = f"coalesce({IN_VERSION} AND screen_name = '{SCREEN}' AND interaction = '{PRESS}', false)"
+
+CONVERSION_BY_PERIOD_SQL = _with(
+    FOLDED,
+    FOLDED_KEPT,
+    "grains AS (SELECT unnest(['week', 'month']) AS grain)",
+    f"users AS (SELECT grain, CAST(date_trunc(grain, ts) AS DATE) AS period, user_id, bool_or({ATTEMPT}) AS tried "
+    "FROM kept, grains WHERE ts IS NOT NULL GROUP BY ALL)",
+    "flagged AS (SELECT *, tried AND EXISTS (SELECT 1 FROM owned_events o WHERE o.owner_id = users.user_id AND o.created_at < "
+    "users.period + CASE grain WHEN 'week' THEN INTERVAL 7 DAY ELSE INTERVAL 1 MONTH END) AS owns FROM users)",
+    "counts AS (SELECT grain, period, count(*) AS n_active, count_if(tried) AS n_attempted, count_if(owns) AS n_converted "
+    "FROM flagged GROUP BY ALL)",
+) + (
+    f"SELECT *, {ratio('n_attempted', 'n_active', 4)} AS attempt_rate, {ratio('n_converted', 'n_attempted', 4)} AS conversion_rate FROM counts"
+)
+# The segment is built anew for the end of every week, and compared with the week before.
+WEEKLY_SEGMENT_FLOW_SQL = _with(
+    FOLDED,
+    FOLDED_KEPT,
+    "timed AS (SELECT * FROM kept WHERE ts IS NOT NULL)",
+    "weeks AS (SELECT *, row_number() OVER (ORDER BY week) AS n FROM (SELECT DISTINCT CAST(date_trunc('week', ts) AS DATE) AS week FROM timed))",
+    "tried AS (SELECT n, week, user_id FROM timed JOIN weeks ON ts < week + INTERVAL 7 DAY GROUP BY n, week, user_id "
+    f"HAVING count(DISTINCT session_id) >= 2 AND bool_or({ATTEMPT}))",
+    "members AS (SELECT * FROM tried WHERE NOT EXISTS "
+    "(SELECT 1 FROM owned_events o WHERE o.owner_id = tried.user_id AND o.created_at < tried.week + INTERVAL 7 DAY))",
+) + (
+    "SELECT week, (SELECT count(*) FROM members m WHERE m.n = w.n) AS n_users, "
+    "(SELECT count(*) FROM members m WHERE m.n = w.n AND user_id NOT IN (SELECT user_id FROM members p WHERE p.n = w.n - 1)) AS n_entered, "
+    "(SELECT count(*) FROM members p WHERE p.n = w.n - 1 AND user_id NOT IN (SELECT user_id FROM members m WHERE m.n = w.n)) AS n_left_as_owner "
+    "FROM weeks w"
+)
+SESSION_FACTS_BY_VERSION_SQL = _with(FOLDED, FOLDED_KEPT) + (
+    "SELECT user_id, session_id, app_version, min(ts) AS first_ts, max(ts) AS last_ts, date_sub('minute', min(ts), max(ts)) AS minutes, "
+    f"count(*) AS n_actions, coalesce(bool_or(interaction = '{PRESS}'), false) AS has_attempt, "
+    "coalesce(app_version IN (SELECT app_version FROM app_releases), false) AS listed FROM kept GROUP BY user_id, session_id, app_version"
+)
+NAME_VARIANTS_SQL = _with(
+    FOLDED,
+    "named AS (SELECT 'screen_name' AS column_name, screen_name AS value, user_id FROM folded UNION ALL "
+    "SELECT 'interaction', interaction, user_id FROM folded UNION ALL SELECT 'app_version', app_version, user_id FROM folded)",
+    "counts AS (SELECT column_name, value, count(*) AS n_actions, count(DISTINCT user_id) AS n_users FROM named WHERE value IS NOT NULL GROUP BY ALL)",
+    "told AS (SELECT *, first_value(value) OVER (PARTITION BY column_name, regexp_replace(lower(value), '[\\s\\x{85}\\p{Z}]+', '', 'g') "
+    "ORDER BY n_actions DESC, value) AS usual_value FROM counts)",
+) + "SELECT column_name, value, usual_value, n_actions, n_users FROM told WHERE value <> usual_value"

@@ -53,6 +53,10 @@ class Inputs:
         """Typed rows of non-internal users."""
         return A.exclude_internal(self.typed, self.tables.staff_accounts, self.spec)
 
+    def by_action(self) -> "Inputs":
+        """The same inputs with every action once, so that all that is built from them counts actions, not deliveries."""
+        return self if self.ingested is not None else Inputs(self.tables, self.spec, self.folded.select(*A.TYPED_COLUMNS))
+
     def without_internal(self, rows: DataFrame) -> DataFrame:
         """``rows`` without the accounts that ``spec`` leaves out."""
         return A.exclude_internal(rows, self.tables.staff_accounts, self.spec)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import actions as A
 from cohortlens.operators import activity as M
+from cohortlens.operators import diagnosis as D
 from cohortlens.operators import reports as R
 from cohortlens.operators import screens as SC
 from cohortlens.operators import segments as S
@@ -316,3 +317,61 @@ def approx_session_minutes_quantiles(spark: SparkSession, folder: str) -> DataFr
     from cohortlens.operators.quantiles import session_minutes_quantiles
 
     return session_minutes_quantiles(Inputs.load(spark, folder).kept)
+
+
+# Conversion, segment movements and causes, over actions counted once
+
+
+def conversion_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Active users, those who tried to invite and those who own an event, per week and month."""
+    i = Inputs.load(spark, folder).by_action()
+    return M.conversion_by_period(i.kept, i.tables.owned_events, i.spec)
+
+
+def weekly_segment_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Users entering and leaving the failed-attempt segment each week."""
+    i = Inputs.load(spark, folder).by_action()
+    return S.weekly_segment_flow(i.kept, i.tables.owned_events, i.spec)
+
+
+def session_facts_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Span and size of every session in each app version it ran in."""
+    i = Inputs.load(spark, folder).by_action()
+    return SS.session_facts_by_version(i.kept, i.tables.app_releases, i.spec)
+
+
+def segment_engagement(spark: SparkSession, folder: str, members: DataFrame | None = None) -> DataFrame:
+    """Monthly activity, churn and retention of the failed-attempt segment and all others, or of the segments in ``members``."""
+    i = Inputs.load(spark, folder).by_action()
+    if members is None:
+        members = i.segment.withColumn("segment", F.lit("failed_attempt"))
+    return M.segment_engagement(i.kept, members)
+
+
+def failed_attempt_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """How often inviting failed, by client error, network, platform and country."""
+    i = Inputs.load(spark, folder).by_action()
+    tried = materialize(S.attempt_users(i.kept, i.spec))
+    failed = tried.join(i.owners, "user_id", "left_anti")
+    return D.failed_attempt_causes(tried, failed, i.tables.user_actions, i.tables.app_users, i.spec)
+
+
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored screen, interaction and version names that differ from the usual spelling only in case or blanks."""
+    return D.name_variants(Inputs.load(spark, folder).folded)
+
+
+def export_segment_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the failed-attempt segment's registered users as a campaign audience, and return the written list."""
+    i = Inputs.load(spark, folder).by_action()
+    segment = materialize(i.segment)
+    rows = materialize(SS.segment_rows(i.kept, segment))
+    actions = rows.where(i.spec.in_version())
+    keen = R.potential_power_users(
+        segment, SS.in_version_session_counts(rows, segment, i.spec), SC.user_top_screens(actions), SC.user_exit_screens(actions), i.spec
+    )
+    last = rows.groupBy("user_id").agg(F.max("ts").alias("last_ts"))
+    people = i.tables.app_users.select("user_id", "display_name", "platform", "country")
+    audience = people.join(keen, "user_id").join(last, "user_id", "left")
+    columns = ["user_id", "display_name", "platform", "country", "last_ts", "is_candidate"]
+    return write_table(audience.select(*columns), run_folder(spark, "segment_audience"))

@@ -12,8 +12,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators.diagnosis import failed_attempt_causes
 from cohortlens.plans import queries as Q
+from cohortlens.plans.inputs import Inputs
 from cohortlens.sources.tables import OWNED_EVENTS_SCHEMA, STAFF_ACCOUNTS_SCHEMA
+from cohortlens.spec import DEFAULT_SPEC
 
 ACTIONS = """\
 100|a1|2.7.0|Feed|Tap|2022-10-01 10:00:59
@@ -127,3 +130,77 @@ def test_comment_results(spark, folder):
     assert _tuples(Q.last_active_months(spark, folder), "month", "n_users", "share") == [
         ("2022-10", 2, 0.67), ("2022-11", 1, 0.33)
     ]
+
+
+def month(m):
+    return dt.date(2022, m, 1)
+
+
+def test_activity_metrics(spark, folder):
+    assert _tuples(Q.monthly_active_users(spark, folder), "period", "n_users") == [(month(9), 2), (month(10), 5), (month(11), 1)]
+    assert _tuples(Q.monthly_retention(spark, folder), "cohort_period", "period_index", "n_users", "rate") == [
+        (month(9), 0, 2, 1.0), (month(9), 1, 1, 0.5), (month(9), 2, 1, 0.5), (month(10), 0, 4, 1.0)
+    ]
+    assert _tuples(Q.monthly_churn(spark, folder), "period", "n_active", "n_churned", "rate") == [
+        (month(9), 2, 1, 0.5), (month(10), 5, 5, 1.0)
+    ]
+    assert _tuples(Q.conversion_funnel(spark, folder), "step_index", "n_users", "rate") == [(1, 6, None), (2, 5, 0.8333), (3, 1, 0.2)]
+    first = Q.daily_interactivity(spark, folder).where("day = '2022-10-01'").first()
+    assert tuple(first)[1:] == (2, 2, 3, 1.5, 1.5)
+
+
+def test_screen_time_and_power_users(spark, folder):
+    assert _tuples(Q.screen_time_share(spark, folder), "screen_name", "seconds") == [("Feed", 602), ("New Invitation", 600)]
+    assert _tuples(Q.potential_power_users(spark, folder), "user_id", "is_candidate") == [(100, True), (101, False), (102, True)]
+
+
+def test_conversion_by_period(spark, folder):
+    got = Q.conversion_by_period(spark, folder).where("grain = 'month'")
+    assert _tuples(got, "period", "n_active", "n_attempted", "n_converted", "attempt_rate", "conversion_rate") == [
+        (month(9), 2, 0, 0, 0.0, None), (month(10), 5, 4, 1, 0.8, 0.25), (month(11), 1, 1, 0, 1.0, 0.0)
+    ]
+
+
+def test_weekly_segment_flow(spark, folder):
+    assert _tuples(Q.weekly_segment_flow(spark, folder), "week", "n_users", "n_entered", "n_left_as_owner") == [
+        (dt.date(2022, 8, 29), 0, 0, 0), (dt.date(2022, 9, 26), 1, 1, 0), (dt.date(2022, 10, 3), 2, 1, 0), (dt.date(2022, 10, 31), 3, 1, 0)
+    ]
+
+
+def test_segment_engagement(spark, folder):
+    columns = ["segment", "metric", "period", "period_index", "n_users", "n_base", "rate"]
+    failed, other = "failed_attempt", "other"
+    assert set(_tuples(Q.segment_engagement(spark, folder), *columns)) == {
+        (failed, "active", month(9), 0, 1, None, None), (failed, "active", month(10), 0, 2, None, None),
+        (failed, "active", month(11), 0, 1, None, None), (other, "active", month(9), 0, 1, None, None),
+        (other, "active", month(10), 0, 3, None, None),
+        (failed, "churn", month(9), 0, 1, 1, 1.0), (failed, "churn", month(10), 0, 2, 2, 1.0),
+        (other, "churn", month(9), 0, 0, 1, 0.0), (other, "churn", month(10), 0, 3, 3, 1.0),
+        (failed, "retention", month(9), 0, 1, 1, 1.0), (failed, "retention", month(9), 2, 1, 1, 1.0),
+        (failed, "retention", month(10), 0, 2, 2, 1.0), (other, "retention", month(9), 0, 1, 1, 1.0),
+        (other, "retention", month(9), 1, 1, 1, 1.0), (other, "retention", month(10), 0, 2, 2, 1.0),
+    }
+
+
+def test_failed_attempt_causes(spark):
+    press, tap = "Send Invitation", "Tap"
+    raw = [(1, press, '{"net":"wifi"}'), (1, tap, '{"error":"x"}'), (2, press, '{"net":"wifi"}'), (2, press, '{"net":"4g"}'),
+           (3, press, "junk"), (3, tap, '{"net":"3g","error":null}'), (9, press, '{"net":"5g"}')]
+    raw = spark.createDataFrame(raw, "user_id bigint, interaction string, details string")
+    tried, failed = (spark.createDataFrame([(u,) for u in users], "user_id bigint") for users in ((1, 2, 3), (1, 2)))
+    people = spark.createDataFrame([(1, "ios", "US"), (2, "android", None)], "user_id bigint, platform string, country string")
+    got = failed_attempt_causes(tried, failed, raw, people, DEFAULT_SPEC)
+    assert set(_tuples(got, "factor", "value", "n_users", "n_failed", "share")) == {
+        ("platform", "ios", 1, 1, 1.0), ("platform", "android", 1, 1, 1.0), ("platform", None, 1, 0, 0.0),
+        ("country", "US", 1, 1, 1.0), ("country", None, 2, 1, 0.5),
+        ("client_error", "yes", 1, 1, 1.0), ("client_error", "no", 2, 1, 0.5),
+        ("net", "wifi", 2, 2, 1.0), ("net", "4g", 1, 1, 1.0), ("net", None, 1, 0, 0.0),
+    }
+
+
+def test_segment_audience(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    audience = Q.export_segment_audience(spark, folder)
+    people = {r.user_id for r in spark.read.parquet(f"{folder}/app_users.parquet").collect()}
+    segment = {r.user_id for r in Inputs.load(spark, folder).by_action().segment.collect()}
+    assert sorted(r.user_id for r in audience.collect()) == sorted(segment & people)

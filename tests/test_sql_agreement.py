@@ -65,6 +65,10 @@ CASES = {
     "ingest_owned_events": (J.ingest_owned_events, SQL.INGEST_OWNED_EVENTS_SQL),
     "quarantine_bad_times": (J.quarantine_bad_times, SQL.QUARANTINE_BAD_TIMES_SQL),
     "session_facts": (J.session_facts, SQL.SESSION_FACTS_SQL),
+    "conversion_by_period": (Q.conversion_by_period, SQL.CONVERSION_BY_PERIOD_SQL),
+    "weekly_segment_flow": (Q.weekly_segment_flow, SQL.WEEKLY_SEGMENT_FLOW_SQL),
+    "session_facts_by_version": (Q.session_facts_by_version, SQL.SESSION_FACTS_BY_VERSION_SQL),
+    "name_variants": (Q.name_variants, SQL.NAME_VARIANTS_SQL),
 }
 
 # In the copy with odd rows some repeated action ids carry different values. These
