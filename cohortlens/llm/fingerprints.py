@@ -89,6 +89,8 @@ def near_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
         cells.append(F.struct(F.lit(part).alias("part"), cell.alias("cell")))
         near = F.array_compact(F.array(cell, *one_more) if max_distance else F.array(cell))
         around.append(F.arrays_zip(F.array_repeat(F.lit(part), F.size(near)).alias("part"), near.alias("cell")))
+    # One fingerprint becomes up to 34 rows, so the few megabytes of fingerprints are spread over all tasks first.
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     index = prints.select(bits.alias("a"), F.inline(F.array(*cells)))
     probes = prints.select(bits.alias("b"), F.inline(F.concat(*around)))
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
