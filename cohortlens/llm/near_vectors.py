@@ -31,12 +31,13 @@ SEED = 7
 BLOCK = 512
 #: Standard errors that the confidence bound allows; a linked pair is missed once in some 10,000 million.
 ERRORS = 6.0
-CODED = "first bigint, copies bigint, vector array<double>, code binary, factor float, tables array<int>"
+CODED = "first bigint, copies bigint, vector array<{kind}>, code binary, factor float, tables array<int>"
 LINKED = "first bigint, links bigint, root bigint"
 
 
 def coded(vectors: DataFrame, tables: int) -> DataFrame:
     """Add to (first, copies, vector) the unit vector's code and factor, and its bucket in every table."""
+    schema = CODED.format(kind="float" if dict(vectors.dtypes)["vector"] == "array<float>" else "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,21 +54,21 @@ def coded(vectors: DataFrame, tables: int) -> DataFrame:
                     at = np.abs(other).argmax(axis=1)
                     largest.append(2 * at + (other[np.arange(len(at)), at] > 0))
                 keys = np.stack([a * 2 * size + b for a, b in zip(largest[::2], largest[1::2])], axis=1)
-                offsets = lambda width: pa.array(np.arange(len(rows) + 1, dtype=np.int32) * width)
+                offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * tables)
                 taken = batch.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
                     [
                         taken.column("first"),
                         taken.column("copies"),
-                        pa.ListArray.from_arrays(offsets(size), pa.array(unit.ravel())),
+                        taken.column("vector"),
                         pa.array([c.tobytes() for c in code], pa.binary()),
                         pa.array(factor.astype(np.float32)),
-                        pa.ListArray.from_arrays(offsets(tables), pa.array(keys.astype(np.int32).ravel())),
+                        pa.ListArray.from_arrays(offsets, pa.array(keys.astype(np.int32).ravel())),
                     ],
-                    names=[c.split()[0] for c in CODED.split(", ")],
+                    names=[c.split()[0] for c in schema.split(", ")],
                 )
 
-    return vectors.select("first", "copies", "vector").mapInArrow(run, CODED)
+    return vectors.select("first", "copies", "vector").mapInArrow(run, schema)
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -89,6 +90,7 @@ def _compare(cells: pa.Table, threshold: float) -> pa.RecordBatch:
     cell = np.cumsum(np.r_[0, np.any([np.diff(cells[c].to_numpy()) != 0 for c in ("bucket", "low", "high")], axis=0)])
     table, low, high, block = (cells[c].to_numpy() for c in ("table", "low", "high", "block"))
     ((_, unit),) = matrices(cells["vector"].combine_chunks())
+    unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
     ((_, keys),) = matrices(cells["tables"].combine_chunks())
     size = unit.shape[1]
     turned = (unit @ rotations(size, 1, SEED)[0]).astype(np.float32)
@@ -187,7 +189,8 @@ def near_vectors(
     never linked. Rows that share an id count as one vector of a group of
     copies and as one node. Other columns are not read.
     """
-    rows = table.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    kind = "array<float>" if dict(table.dtypes)[vector_column] == "array<float>" else "array<double>"
+    rows = table.select(F.col(id_column).alias("id"), F.col(vector_column).cast(kind).alias("vector"))
     usable = finite(F.col("vector")) & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull()
     rows = materialize(rows.select("id", F.when(usable, F.col("vector")).alias("vector")))
     classes = rows.where("vector IS NOT NULL").groupBy("vector").agg(
