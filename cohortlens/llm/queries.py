@@ -39,13 +39,12 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of pieces, and digests of its ids and of the text decoded from them."""
-    docs = corpus.read(spark, folder, "documents").select("doc_id", "text")
-    encoded = docs.select("doc_id", sentence_pieces.encode(F.col("text"), corpus.tokenizer_file(PIECE_MODEL)).alias("e"))
+    encoded = sentence_pieces.encode(corpus.read(spark, folder, "documents"), corpus.tokenizer_file(PIECE_MODEL))
     return encoded.select(
         "doc_id",
-        F.size("e.ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("e.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(F.encode("e.decoded", "UTF-8"), 256).alias("decoded_sha256"),
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
 
 

@@ -11,16 +11,21 @@ that record.
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁".encode()
-ENCODED = "struct<ids:array<int>,starts:array<bigint>,ends:array<bigint>,decoded:string>"
+ENCODED = "ids array<int>, starts array<bigint>, ends array<bigint>, decoded string"
+NAMES = ["id", "ids", "starts", "ends", "decoded"]
+#: Bytes of text that are encoded at a time; their pieces take some ten times the space.
+PORTION = 2 << 20
 
 
 def _fields(message: bytes):
@@ -160,9 +165,15 @@ class Encoder:
         pieces = self.model.encode(text, return_type="proto").pieces
         return np.array([p.begin for p in pieces], np.int64), np.array([p.end for p in pieces], np.int64)
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[str]]:
+    def columns(self, texts: list[str]) -> list[pa.Array]:
+        """Ids, starts, ends and decoded texts."""
         ids = self.model.encode(texts, num_threads=1)
-        return ids, self.model.decode(ids, num_threads=1)
+        decoded = self.model.decode(ids, num_threads=1)
+        arrays = [np.asarray(i, np.int32) for i in ids]
+        spans = [self.spans(t, i) if len(i) else (np.zeros(0, np.int64),) * 2 for t, i in zip(texts, arrays)]
+        offsets = pa.array(np.cumsum([0, *map(len, arrays)]).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(c))) for c in (arrays, *zip(*spans))]
+        return [*lists, pa.array(decoded, pa.string())]
 
 
 @cache
@@ -171,29 +182,36 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encode(text: Column, model_file: str) -> Column:
-    """Encode each whole text: ids, the original byte span of every piece, and the text decoded from the ids.
+def encode(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Encode each whole text: ``ids``, the original bytes of every piece (``starts``, ``ends``), and ``decoded`` text.
 
-    The ids are those of the sentencepiece library, without begin and end ids.
-    Null and empty texts give empty arrays and an empty decoded text.
+    The ids are those of the sentencepiece library, without begin and end ids;
+    ``decoded`` is what it makes of them again. There is one row for each row of
+    ``docs``, under its id, which may be null or repeated. Null and empty texts
+    give empty arrays and an empty decoded text. Other columns are not read.
     ``model_file`` must exist on every executor.
     """
+    id_type = docs.schema[id_column].dataType.simpleString()
 
-    def run(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(model_file)
-        texts = [t or "" for t in texts.to_pylist()]
-        ids, decoded = coder.encode(texts)
-        arrays = [np.asarray(i, np.int32) for i in ids]
-        spans = [coder.spans(t, i) if len(i) else (np.zeros(0, np.int64),) * 2 for t, i in zip(texts, arrays)]
-        offsets = np.concatenate([[0], np.cumsum([len(i) for i in arrays])]).astype(np.int32)
-
-        def lists(parts, kind):
-            flat = np.concatenate(parts) if parts else np.zeros(0)
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(kind)))
-
-        return pa.StructArray.from_arrays(
-            [lists(arrays, np.int32), lists([s for s, _ in spans], np.int64), lists([e for _, e in spans], np.int64), pa.array(decoded, pa.string())],
-            ["ids", "starts", "ends", "decoded"],
-        )
-
-    return F.arrow_udf(run, ENCODED)(text)
+        for batch in batches:
+            for at in portions(batch.column(1)):
+                part = batch.slice(*at)
+                yield pa.RecordBatch.from_arrays([part.column(0), *coder.columns([t or "" for t in part.column(1).to_pylist()])], names=NAMES)
+
+    found = docs.select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(run, f"id {id_type}, {ENCODED}")
+    return found.withColumnRenamed("id", id_column)
+
+
+def portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of stretches of ``texts`` of about PORTION bytes, a longer text being one by itself."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    start, size = 0, 0
+    for i, n in enumerate(sizes):
+        if i > start and size + n > PORTION:
+            yield start, i - start
+            start, size = i, 0
+        size += n
+    if start < len(sizes):
+        yield start, len(sizes) - start
