@@ -124,6 +124,13 @@ class Restorer:
         return self.known[stretch]
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few documents' words are Python objects at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often each word occurs in the one text column of ``texts``, in lower case; tasks count before the shuffle."""
 
@@ -247,7 +254,7 @@ def fit(texts: DataFrame, training: DataFrame) -> ToxicityModel:
 
     def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = Restorer(characters)
-        for batch in batches:
+        for batch in portions(batches):
             words = [sorted(set(WORD.findall(restore((t or "").lower())))) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.string())), batch.column(1)], ["words", "label"])
 
@@ -255,7 +262,7 @@ def fit(texts: DataFrame, training: DataFrame) -> ToxicityModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, toxic = Counter(), Counter()
-        for batch in batches:
+        for batch in portions(batches):
             for words, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = {t for w in words for t in terms(w)}
                 seen.update(found)
@@ -273,7 +280,7 @@ def fit(texts: DataFrame, training: DataFrame) -> ToxicityModel:
     evidence = Evidence({r.term: (r.n, r.toxic) for r in telling.collect()}, share)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             labels = batch.column(1).to_pylist()
             found = [evidence.strongest(w, int(x)) for w, x in zip(batch.column(0).to_pylist(), labels)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch.column(1)], ["features", "label"])
