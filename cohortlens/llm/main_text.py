@@ -12,6 +12,7 @@ article; all its lines are kept, however short.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -46,6 +47,15 @@ WORDS = frozenset(
     "respond share sharing signup social sponsor sponsored subscribe".split()
 )
 LAYOUT_WORDS = frozenset("banner footer header masthead menu modal nav navbar navigation sidebar toolbar widget".split())
+#: Words that mark lists of other people's or other pages' articles.
+LISTS = frozenset("comment comments disqus related replies respond".split())
+#: Words that leave a name one of furniture: ``related-posts`` is one, ``related-work`` and ``has-ads`` are not.
+NEUTRAL = frozenset(
+    "area article articles bar block blog body bottom box btn button buttons container content entry form google heading icons "
+    "inline inner item items label left link links list main outer page panel placeholder post posts right section site slot "
+    "stories text thread title top unit wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose text belongs together, even around an advert.
 CONTAINERS = frozenset("article body div main section td".split())
 #: An element that closes an open one of its kind, up to the enclosing element named.
@@ -60,23 +70,33 @@ class _Line:
 
 
 def _furniture(tag: str, attributes: str, inside: int) -> int:
-    """2 for furniture, 1 for furniture unless an article is found in it, 0 for neither."""
+    """3 for furniture, 2 for furniture unless an article is found in it, 1 if most of the text also tells against it, 0 for neither.
+
+    Inside an article only whole names count, and not the id of a heading, which repeats its words.
+    """
     if tag in FURNITURE:
-        return 2
+        return 3
     if tag in CONTENT or tag in ("html", "body"):
         return 0
     if tag in WRAPPERS and not (tag == "header" and inside):
         return 1
-    for name, *values in NAMES.findall(attributes) if attributes else ():
-        words = re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", "".join(values)).lower())
-        if name.lower() == "role":
-            if not ROLES.isdisjoint(words):
-                return 1
-        elif not WORDS.isdisjoint(words):
-            return 2
-        elif not LAYOUT_WORDS.isdisjoint(words) and not (inside and "header" in words):
-            return 1
-    return 0
+    kind = 0
+    for attribute, *values in NAMES.findall(attributes) if attributes else ():
+        attribute = attribute.lower()
+        if inside and attribute == "id" and tag in HEADINGS:
+            continue
+        for name in "".join(values).split():
+            words = {w for w in re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()) if w and not w.isdigit()}
+            if attribute == "role":
+                if not ROLES.isdisjoint(words):
+                    kind = max(kind, 2)
+            elif WORDS.isdisjoint(words) and (LAYOUT_WORDS.isdisjoint(words) or inside and "header" in words):
+                continue
+            elif words <= WORDS | LAYOUT_WORDS | NEUTRAL:
+                kind = max(kind, 3 if not LISTS.isdisjoint(words) or inside and not WORDS.isdisjoint(words) else 2)
+            elif not inside:
+                kind = max(kind, 1)
+    return kind
 
 
 def lines_of(page: str) -> list[tuple[str, int, int]]:
@@ -87,6 +107,7 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
     lines = [_Line((), 0, 0)]
     stack: list[tuple[str, tuple, int, int, bool]] = []  # tag; furniture, article, container and link around it
     cleared: set[int] = set()
+    doubtful: set[int] = set()
     marks: tuple = ()
     content = around = articles = number = at = 0
     link = False
@@ -135,7 +156,9 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
                 if tag in CONTAINERS:
                     around = number
                 if kind := _furniture(tag, attributes, content):
-                    marks = (*marks, number if kind == 1 else -number)
+                    marks = (*marks, number if kind < 3 else -number)
+                    if kind == 1:
+                        doubtful.add(number)
                 elif tag in CONTENT:
                     cleared.update(marks)
                     if not content:
@@ -148,6 +171,13 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
             lines[-1].parts.append(" ")
         elif lines[-1].marks != marks:  # furniture inside a block
             lines.append(_Line(marks, content, around))
+    if doubtful:
+        held, total = Counter(), 0
+        for line in lines:
+            if all(m in cleared or m in doubtful for m in line.marks):
+                total += line.plain
+                held.update(dict.fromkeys(line.marks, line.plain))
+        cleared.update(m for m, length in held.items() if 2 * length > total)
     out, before, furniture = [], 0, False
     for line in lines:
         if any(m < 0 or m not in cleared for m in line.marks):
