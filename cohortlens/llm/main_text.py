@@ -6,7 +6,8 @@ reader comments, told by element, role, class and id) keep no length, nor does
 link text outside an article. Text lengths are summed over a sliding window of
 lines: where the sum surges from nothing a stretch of text begins, and where
 it dives back to nothing it ends. The stretch with the most text is the
-article; all its lines are kept, however short.
+article; all its lines are kept, however short, and where no element tells the
+article, so are the other stretches in the container around it.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ CLOSES = {"li": (("li",), ("ul", "ol", "menu")), "dd": (("dd", "dt"), ("dl",)),
 class _Line:
     __slots__ = ("parts", "plain", "marks", "content", "around")
 
-    def __init__(self, marks: tuple, content: int, around: int):
+    def __init__(self, marks: tuple, content: int, around: tuple):
         self.parts, self.plain, self.marks, self.content, self.around = [], 0, marks, content, around
 
 
@@ -99,17 +100,19 @@ def _furniture(tag: str, attributes: str, inside: int) -> int:
     return kind
 
 
-def lines_of(page: str) -> list[tuple[str, int, int]]:
-    """The page's lines as (text, length that counts, number of the article it lies in or 0).
+def lines_of(page: str) -> list[tuple[str, int, int, tuple]]:
+    """The page's lines as (text, length that counts, number of the article it lies in or 0, container).
 
+    A container is its number and the container around it, or nothing.
     Furniture is left out; empty lines stand for it where it parts two containers.
     """
-    lines = [_Line((), 0, 0)]
-    stack: list[tuple[str, tuple, int, int, bool]] = []  # tag; furniture, article, container and link around it
+    lines = [_Line((), 0, ())]
+    stack: list[tuple[str, tuple, int, tuple, bool]] = []  # tag; furniture, article, containers and link around it
     cleared: set[int] = set()
     doubtful: set[int] = set()
     marks: tuple = ()
-    content = around = articles = number = at = 0
+    around: tuple = ()
+    content = articles = number = at = 0
     link = False
 
     def back_to(depth: int) -> None:
@@ -154,7 +157,7 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
                 stack.append((tag, marks, content, around, link))
                 number += 1
                 if tag in CONTAINERS:
-                    around = number
+                    around = (number, around)
                 if kind := _furniture(tag, attributes, content):
                     marks = (*marks, number if kind < 3 else -number)
                     if kind == 1:
@@ -178,14 +181,14 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
                 total += line.plain
                 held.update(dict.fromkeys(line.marks, line.plain))
         cleared.update(m for m, length in held.items() if 2 * length > total)
-    out, before, furniture = [], 0, False
+    out, before, furniture = [], (), False
     for line in lines:
         if any(m < 0 or m not in cleared for m in line.marks):
             furniture = True
         elif text := " ".join(unescape("".join(line.parts)).split()):
-            if furniture and before != line.around:
-                out += [("", 0, line.content)] * WINDOW
-            out.append((text, line.plain, line.content))
+            if furniture and before is not line.around:
+                out += [("", 0, line.content, line.around)] * WINDOW
+            out.append((text, line.plain, line.content, line.around))
             before, furniture = line.around, False
     return out
 
@@ -193,15 +196,16 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by line feeds; empty if there is none."""
     lines = lines_of(page or "")
-    if any(text and content for text, _, content in lines):
+    told = any(text and content for text, _, content, _ in lines)
+    if told:
         spread = []
-        for i, (text, length, content) in enumerate(lines):
+        for i, (text, length, content, around) in enumerate(lines):
             if i and content != lines[i - 1][2]:
-                spread += [("", 0, 0)] * WINDOW
+                spread += [("", 0, 0, ())] * WINDOW
             if text and content:
-                spread.append((text, max(length, 1), content))
+                spread.append((text, max(length, 1), content, around))
         lines = spread
-    lengths = np.array([length for _, length, _ in lines], np.int64)
+    lengths = np.array([line[1] for line in lines], np.int64)
     if not lengths.any():
         return ""
     sums = np.convolve(lengths, np.ones(WINDOW, np.int64))[: len(lengths)]  # over the lines up to this one
@@ -209,8 +213,32 @@ def main_text(page: str | None) -> str:
     surges, dives = np.flatnonzero(edges > 0), np.flatnonzero(edges < 0)
     total = np.r_[0, np.cumsum(lengths)]
     best = int(np.argmax(total[dives] - total[surges]))
-    inside = np.flatnonzero(lengths[surges[best] : dives[best]]) + surges[best]
-    return "\n".join(text for text, _, _ in lines[inside[0] : inside[-1] + 1] if text)
+    stretches = []
+    for surge, dive in zip(surges, dives):
+        inside = np.flatnonzero(lengths[surge:dive]) + surge
+        stretches.append(lines[inside[0] : inside[-1] + 1])
+    kept = [stretches[best]] if told else _together(stretches, best)
+    return "\n".join(text for stretch in kept for text, *_ in stretch if text)
+
+
+def _together(stretches: list[list[tuple]], best: int) -> list[list[tuple]]:
+    """The stretches in the smallest container that holds the whole best one and any other."""
+    starts: dict[int, int] = {}  # the first stretch in each container
+    ends: dict[int, int] = {}
+    for found, order in ((starts, range(len(stretches))), (ends, range(len(stretches))[::-1])):
+        for i in order:
+            for *_, around in stretches[i]:
+                while around and around[0] not in found:
+                    found[around[0]] = i
+                    around = around[1]
+    whole, around = set(), stretches[best][-1][3]
+    while around:
+        whole.add(around[0])
+        around = around[1]
+    around = stretches[best][0][3]
+    while around and (around[0] not in whole or starts[around[0]] == ends[around[0]]):
+        around = around[1]
+    return stretches[starts[around[0]] : ends[around[0]] + 1] if around else stretches
 
 
 def extract(html: Column) -> Column:
