@@ -80,6 +80,15 @@ def high_entropy(run: str, window: int, bits: float) -> list[tuple[int, int]]:
     return [(a, b) for a, b in found]
 
 
+def without(stretch: tuple[int, int], spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The parts of ``stretch`` that none of ``spans`` covers."""
+    parts = [stretch]
+    for start, end, _ in spans:
+        if start < stretch[1] and stretch[0] < end:
+            parts = [(x, y) for a, b in parts for x, y in ((a, min(b, start)), (max(a, end), b)) if x < y]
+    return parts
+
+
 def scanner(entropy_classes=ENTROPY_CLASSES, allow_list=ALLOW_LIST):
     """A function from a text to its spans (start, end, kind), by start and then kind; offsets count code points."""
     classes = [(re.compile(c.run), c.window, c.bits) for c in entropy_classes]
@@ -99,8 +108,9 @@ def scanner(entropy_classes=ENTROPY_CLASSES, allow_list=ALLOW_LIST):
                     continue
                 for a, b in high_entropy(m[0], window, bits):
                     a, b = a + m.start(), b + m.start()
-                    if not any(a < end and start < b for start, end, _ in spans):
-                        spans.append((a, b, "entropy"))
+                    for x, y in without((a, b), spans):
+                        if (x, y) == (a, b) or not (allowed and allowed.fullmatch(text, x, y)):
+                            spans.append((x, y, "entropy"))
         return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
     return scan
@@ -109,8 +119,9 @@ def scanner(entropy_classes=ENTROPY_CLASSES, allow_list=ALLOW_LIST):
 def secret_spans(text: Column, entropy_classes=ENTROPY_CLASSES, allow_list=ALLOW_LIST) -> Column:
     """An array of the secrets in ``text`` as (start, end, kind), end exclusive, in code points.
 
-    The whole text is searched. Null and empty texts give an empty array. An
-    entropy span is left out where it overlaps a span found before it.
+    The whole text is searched. Null and empty texts give an empty array. Of a
+    high-entropy stretch that overlaps spans found before it, the parts beside
+    them are entropy spans, unless the allow-list matches them.
     """
 
     def spans(texts: pa.Array) -> pa.Array:
