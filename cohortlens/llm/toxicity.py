@@ -276,7 +276,8 @@ def fit(texts: DataFrame, training: DataFrame) -> ToxicityModel:
     n, ones = rows.agg(F.count("label"), F.sum("label")).first()
     share = ((ones or 0) + 0.5) / (n + 1)
     counts = rows.mapInArrow(count, "term string, n bigint, toxic bigint").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    telling = counts.where((F.col("toxic") >= 2) & (F.col("toxic") > 2 * share * F.col("n")))
+    raised = F.col("toxic") * (1 - share) > 2 * share * (F.col("n") - F.col("toxic"))  # at least doubles the odds
+    telling = counts.where((F.col("toxic") >= 2) & raised)
     evidence = Evidence({r.term: (r.n, r.toxic) for r in telling.collect()}, share)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

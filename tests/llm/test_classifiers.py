@@ -44,6 +44,14 @@ def test_toxicity(spark, docs):
     assert min(scores[2:4]) > 0.5 > max(scores[4:])
 
 
+def test_toxicity_where_most_labels_are_toxic(spark, docs):
+    rows, held = split(docs.where("toxic = 1 or doc_id % 12 = 1"), "toxic")
+    assert rows.agg(F.avg("label")).first()[0] > 0.6
+    model = toxicity.fit(docs.select("text"), rows)
+    wrong = held.where((model.score(F.col("text")) >= 0.5).cast("int") != F.col("toxic"))
+    assert wrong.count() == 0
+
+
 def test_restoring_words():
     model = toxicity.CharacterModel({g: 50 for w in ("^^stupid$", "^^moron$", "^^call$") for g in (w[i : i + 3] for i in range(len(w) - 2))})
     restore = toxicity.Restorer(model)
