@@ -34,20 +34,22 @@ CHANNEL = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
 }
 SIGNS = re.escape("".join(CHANNEL))
-#: Each disguise, after a quick test that most texts without it fail: signs inside or before a word,
-#: single letters with one separator between them, and a letter three times running.
+#: Signs that stand for a letter at the end of a word too, where others are punctuation.
+LAST = "0-9@$+€"
+#: Each disguise, after a quick test that most texts without it fail: signs in a word or at either end,
+#: single letters with one separator between them, and a letter twice or more running.
 DISGUISES = (
     (
-        re.compile(rf"[{SIGNS}][^\W\d_]"),
+        re.compile(rf"[{SIGNS}](?:[^\W\d_]|(?<=[^\W\d_]{{2}}[{LAST}]))"),
         re.compile(
-            rf"(?<![^\s\"'(])(?=[{SIGNS}]*[^\W\d_])(?=[^\W\d_]*[{SIGNS}]+[^\W\d_])[^\W_{SIGNS}]*(?:[{SIGNS}]|[^\W_])*[^\W_]"
+            rf"(?<![^\W_])(?=[^\W\d_]*[{SIGNS}]+[^\W\d_]|[^\W\d_]{{2,}}[{SIGNS}]*[{LAST}])(?:[{SIGNS}]|[^\W_])*(?:[{LAST}]|[^\W_])"
         ),
     ),
     (
-        re.compile(r"(?<!\w)[^\W_]([ .*_-])[^\W_]\1[^\W_](?!\w)"),
-        re.compile(r"(?<!\w)[^\W_]([ .*_-])[^\W_](?!\w)(?:\1[^\W_](?!\w)){2,}"),
+        re.compile(r"(?<![^\W_])[^\W_]([ .*_-])[^\W_]\1[^\W_](?![^\W_])"),
+        re.compile(r"(?<![^\W_])[^\W_]([ .*_-])[^\W_](?![^\W_])(?:\1[^\W_](?![^\W_])){2,}"),
     ),
-    (re.compile(r"(.)\1\1"), re.compile(r"\b\w*?([^\W\d_])\1\1\w*")),
+    (re.compile(r"([^\W\d_])\1"), re.compile(r"(?<![^\W_])(?:([^\W_])(?!\1))*+([^\W\d_])\2[^\W_]*")),
 )
 SEPARATORS = re.compile(r"[ .*_-]")
 #: Log probability of writing one letter twice or more by mistake or for effect.
@@ -65,6 +67,7 @@ class CharacterModel:
     pairs: Counter = field(default_factory=Counter)
     singles: Counter = field(default_factory=Counter)
     total: int = 0
+    known: dict[str, float] = field(default_factory=dict)
 
     def __post_init__(self):
         for gram, n in self.counts.items():
@@ -75,9 +78,14 @@ class CharacterModel:
 
     def log_probability(self, gram: str) -> float:
         """Counts of three letters, falling back smoothly on two and one."""
+        if gram in self.known:
+            return self.known[gram]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         one = (self.singles[gram[2]] + 1) / (self.total + 64)
         two = (self.pairs[gram[1:]] + 8 * one) / (self.singles[gram[1]] + 8)
-        return log((self.counts.get(gram, 0) + 8 * two) / (self.contexts[gram[:2]] + 8))
+        self.known[gram] = log((self.counts.get(gram, 0) + 8 * two) / (self.contexts[gram[:2]] + 8))
+        return self.known[gram]
 
     def restore(self, stretch: str) -> str:
         """The most likely word behind a disguised stretch."""
@@ -107,7 +115,7 @@ class Restorer:
     """Restores disguised stretches in texts, remembering those it has met."""
 
     def __init__(self, model: CharacterModel):
-        self.model, self.known = model, {}
+        self.model, self.known, self.replaced = model, {}, set()
 
     def __call__(self, text: str) -> str:
         for hint, disguised in DISGUISES:
@@ -115,13 +123,22 @@ class Restorer:
                 text = disguised.sub(self._one, text)
         return text
 
+    def words(self, text: str) -> set[str]:
+        """The words of a text as they are restored and as they stand, since a sign or a double letter may be meant."""
+        self.replaced.clear()
+        found = set(WORD.findall(self(text)))
+        return found.union(*map(WORD.findall, self.replaced))
+
     def _one(self, match: re.Match) -> str:
         stretch = match[0]
         if stretch not in self.known:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             self.known[stretch] = self.model.restore(stretch)
-        return self.known[stretch]
+        restored = self.known[stretch]
+        if restored != stretch:
+            self.replaced.add(stretch)
+        return restored
 
 
 def portions(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -230,7 +247,7 @@ class ToxicityModel:
             restore = _restorer(self)
             scores = []
             for text in texts:
-                strongest = self.evidence.strongest(set(WORD.findall(restore((text.as_py() or "").lower()))))
+                strongest = self.evidence.strongest(restore.words((text.as_py() or "").lower()))
                 z = self.intercept + sum(w * x for w, x in zip(self.weights, strongest))
                 scores.append(1 / (1 + exp(-max(-500.0, min(500.0, z)))))
             return pa.array(scores, pa.float64())
@@ -255,7 +272,7 @@ def fit(texts: DataFrame, training: DataFrame) -> ToxicityModel:
     def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = Restorer(characters)
         for batch in portions(batches):
-            words = [sorted(set(WORD.findall(restore((t or "").lower())))) for t in batch.column(0).to_pylist()]
+            words = [sorted(restore.words((t or "").lower())) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.string())), batch.column(1)], ["words", "label"])
 
     rows = materialize(training.select("text", "label").mapInArrow(restored, "words array<string>, label double"))

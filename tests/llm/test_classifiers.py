@@ -58,6 +58,24 @@ def test_restoring_words():
     assert restore("a 5tup1d m o r o n, stuuupid! call 555-6268 now a$$$ of%%%") == "a stupid moron, stupid! call 555-6268 now a$$$ of%%%"
 
 
+@pytest.mark.parametrize(
+    ("disguised", "plain"),
+    [
+        ("i_d_i_o_t", "idiot"),
+        ("idi07", "idiot"),
+        ("you,1d10t; #idi0t", "you,idiot; #idiot"),
+        ("*1diot* you-id1ot", "*idiot* you-idiot"),
+        ("stuupiid, stuppid", "stupid, stupid"),
+        ("call you!", "call you!"),
+    ],
+)
+def test_restoring_common_disguises(disguised, plain):
+    words = ("^^stupid$", "^^idiot$", "^^call$", "^^you$")
+    restore = toxicity.Restorer(toxicity.CharacterModel({w[i : i + 3]: 50 for w in words for i in range(len(w) - 2)}))
+    assert restore(disguised) == plain
+    assert restore.words(disguised) >= set(toxicity.WORD.findall(disguised))
+
+
 def test_quality(spark, docs):
     rows, held = split(docs, "quality")
     model = quality.fit(rows)
