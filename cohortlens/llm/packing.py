@@ -117,9 +117,9 @@ def difference(sizes: list[int], windows: int) -> list[list[int]]:
 def balance(pieces: list[tuple], capacity: int) -> list[list[tuple]]:
     """Pack pieces (document, start, length) into the fewest windows of at most ``capacity`` tokens.
 
-    The number of windows rises with the total until no capacity is exceeded;
-    what differencing leaves over a window's capacity is cut off and fills the
-    windows with room.
+    The total gives the number of windows. What differencing leaves over a
+    window's capacity is cut off and fills the windows with room, since one more
+    window would leave all of them partly empty.
     """
     total = sum(p[2] for p in pieces)
     windows = -(-total // capacity)
