@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
+from cohortlens.llm.corpus import remembered
 from cohortlens.plans.storage import materialize
 
 SEED = 42
@@ -50,6 +51,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """The SimHash fingerprint of each whole text as a bigint holding its 64 bits; null texts count as empty."""
 
     def run(texts: pa.Array) -> pa.Array:
+        remembered("fingerprints")  # only to drop what other operators left in the worker
         prints = [simhash(t or "", shingle_words) for t in texts.to_pylist()]
         return pa.array(np.array(prints, np.uint64).astype(np.int64))
 

@@ -17,9 +17,9 @@ from __future__ import annotations
 
 import heapq
 import os
+import unicodedata
 from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cohortlens.llm.corpus import remembered
+
 PIECES = (
     "doc_id bigint, start bigint, length bigint, token_ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
 #: Sequence ids leave this many bits to the sequences of one partition.
 SEQUENCE_BITS = 36
-#: Words whose ids a worker remembers at a time.
-REMEMBERED_WORDS = 1_200_000
+#: Words whose ids a worker remembers at a time, and the characters they may have in all.
+REMEMBERED_WORDS, REMEMBERED_CHARACTERS = 1_000_000, 16_000_000
 
 
 class WordTokens:
@@ -52,6 +54,7 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        self.characters = 0
         #: Whether an id ends a word, for tokenizers whose ids tell.
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         ids = self.tokenizer.get_vocab() if suffix else {}
@@ -60,40 +63,46 @@ class WordTokens:
 
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
+        if len(self.known) > REMEMBERED_WORDS or self.characters > REMEMBERED_CHARACTERS:
+            self.known, self.characters = {"": b""}, 0
         known = self.known
         if new := set(words).difference(known):
             parts = [(word, *self.split(word)) for word in new]
             self.learn({part for _, *both in parts for part in both}.difference(known))
             for word, letters, mark in parts:
                 known[word] = known[letters] + known[mark]
+                self.characters += len(word)
         return b"".join(map(known.__getitem__, words))
 
     def learn(self, parts: set[str]) -> None:
-        """Encode ``parts``: plain words in one go, cut where an id ends a word, the others one by one."""
-        plain = [p for p in parts if p.isascii() and p.isalpha()] if len(self.ends) else []
+        """Encode ``parts``: words of letters alone in one go, cut where an id ends a word, the others one by one."""
+        plain = [p for p in parts if p.lower().isalpha()] if len(self.ends) else []
+        encode = self.tokenizer.encode_batch_fast
         if plain:
-            ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+            ids = np.array(encode([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
             ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-            joined = ids.tobytes()
-            self.known.update(zip(plain, (joined[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+            if len(ends) == len(plain):
+                joined = ids.tobytes()
+                self.known.update(zip(plain, (joined[a:b] for a, b in zip([0, *ends], ends))))
+            else:  # the tokenizer parts one of them
+                plain = []
         rest = list(parts.difference(plain))
-        for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+        for part, found in zip(rest, encode(rest, add_special_tokens=False)):
             self.known[part] = array("I", found.ids).tobytes()
 
     def split(self, word: str) -> tuple[str, str]:
         """The letters of a word in lower case and the punctuation behind them, where they can be told apart."""
         letters = word.rstrip(self.PUNCTUATION)
-        if letters and not letters[-1].isalnum():
-            return word, ""
-        return letters.lower() if letters.isascii() else letters, word[len(letters) :]
+        if letters.isascii():
+            return (letters.lower(), word[len(letters) :]) if not letters or letters[-1].isalnum() else (word, "")
+        # In lower case a letter may end in a mark, which the tokenizer joins with the punctuation.
+        last = unicodedata.normalize("NFC", letters).lower()[-1]
+        return (letters, word[len(letters) :]) if last.isalnum() else (word, "")
 
 
-@cache
 def word_tokens(path: str) -> WordTokens:
-    """One tokenizer for each worker process and file."""
-    return WordTokens(path)
+    """The worker's tokenizer for a file, with the words it remembers."""
+    return remembered(f"word tokens {path}", lambda: WordTokens(path))
 
 
 def difference(sizes: list[int], windows: int) -> list[list[int]]:

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (
+    best_fit,
     corpus,
     fingerprints,
     main_text,
     near_vectors,
     packing,
+    phrases,
     quality,
     secret_spans,
     sentence_pieces,
+    spelling,
     top_scores,
     toxicity,
     training,
@@ -23,6 +26,9 @@ from cohortlens.llm.vectors import finite
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 1
+WHOLE_END_ID = 0
+#: One in so many of a document's words is misspelt on purpose, to see whether variants find their way back.
+MISSPELT_ONE_IN = 199
 #: Labelled documents that a classifier learns from at most.
 TRAINING_ROWS = 20_000
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -37,6 +43,23 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pack_whole_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, uncut unless longer than 2048 tokens, in as few sequences as best-fit decreasing needs."""
+    docs = corpus.read(spark, folder, "documents")
+    pieces = best_fit.pack_whole(docs, corpus.tokenizer_file(PACKING_TOKENIZER), WHOLE_END_ID)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def group_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word of the documents with its usual spelling, after some words have lost a letter."""
+    return spelling.spelling_variants(corpus.read(spark, folder, "documents"), misspelt_one_in=MISSPELT_ONE_IN)
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language in the documents."""
+    return phrases.collocations(corpus.read(spark, folder, "documents"))
+
+
 def encode_sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of pieces, and digests of its ids and of the text decoded from them."""
     encoded = sentence_pieces.encode(corpus.read(spark, folder, "documents"), corpus.tokenizer_file(PIECE_MODEL))

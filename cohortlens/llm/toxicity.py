@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.corpus import remembered
 from cohortlens.llm.training import logistic
 from cohortlens.plans.storage import materialize
 
@@ -152,6 +153,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """How often each word occurs in the one text column of ``texts``, in lower case; tasks count before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered("toxicity")
         counts: Counter = Counter()
 
         def counted() -> pa.RecordBatch:
@@ -244,6 +246,7 @@ class ToxicityModel:
         """Probability that each whole text is toxic; null texts count as empty."""
 
         def run(texts: pa.Array) -> pa.Array:
+            remembered("toxicity")  # only to drop what other operators left in the worker
             restore = _restorer(self)
             scores = []
             for text in texts:
@@ -270,6 +273,7 @@ def fit(texts: DataFrame, training: DataFrame) -> ToxicityModel:
     characters = character_model(texts)
 
     def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered("toxicity")
         restore = Restorer(characters)
         for batch in portions(batches):
             words = [sorted(restore.words((t or "").lower())) for t in batch.column(0).to_pylist()]
