@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.plans.storage import materialize
 from cohortlens.spec import SegmentSpec
 
 
@@ -24,7 +25,11 @@ def user_standing(kept: DataFrame, spec: SegmentSpec) -> DataFrame:
     The log is read once: rows are combined by user and session, then by user.
     """
     attempt = F.coalesce(spec.is_attempt(), F.lit(False))
-    sessions = kept.groupBy("user_id", "session_id").agg(F.bool_or(attempt).alias("attempted"))
+    return _standing(kept.groupBy("user_id", "session_id").agg(F.bool_or(attempt).alias("attempted")))
+
+
+def _standing(sessions: DataFrame) -> DataFrame:
+    """``user_standing`` from one row per user and session with ``attempted``."""
     return sessions.groupBy("user_id").agg(
         F.count("session_id").alias("n_sessions"), F.bool_or("attempted").alias("attempted")
     )
@@ -37,8 +42,16 @@ def repeat_users(kept: DataFrame, spec: SegmentSpec) -> DataFrame:
 
 def attempt_users(kept: DataFrame, spec: SegmentSpec) -> DataFrame:
     """Repeat users who made the attempt in one row."""
-    users = user_standing(kept, spec).where((F.col("n_sessions") >= spec.min_sessions) & F.col("attempted"))
-    return users.select("user_id")
+    return _repeat_attempters(user_standing(kept, spec), spec)
+
+
+def attempt_users_of(sessions: DataFrame, spec: SegmentSpec) -> DataFrame:
+    """``attempt_users`` from one row per user and session with ``attempted``."""
+    return _repeat_attempters(_standing(sessions), spec)
+
+
+def _repeat_attempters(standing: DataFrame, spec: SegmentSpec) -> DataFrame:
+    return standing.where((F.col("n_sessions") >= spec.min_sessions) & F.col("attempted")).select("user_id")
 
 
 def failed_attempt_segment(kept: DataFrame, owners: DataFrame, spec: SegmentSpec) -> DataFrame:
@@ -51,25 +64,32 @@ def segment_size_by_month(kept: DataFrame, owned_events: DataFrame, spec: Segmen
     return segment_size_by_period(kept, owned_events, spec, "month").withColumnRenamed("period", "month")
 
 
-def segment_spans(kept: DataFrame, owned_events: DataFrame, spec: SegmentSpec, grain: str) -> DataFrame:
-    """``enter, leave``: the month or week in which each user joins the segment, and that of their first owned event.
+def session_starts(kept: DataFrame, spec: SegmentSpec, grain: str) -> DataFrame:
+    """``user_id, session_id, period, start, attempt_at``: the first row and attempt of a session in each month or week.
 
-    Users who own an event by the end of the period in which they qualify never count; ``leave`` is null for those who stay.
+    Rows without a readable time are left out. All that tells the segment's size over time follows from this table.
     """
     timed = kept.where(F.col("ts").isNotNull())
-    starts = (
-        timed.where(F.col("session_id").isNotNull())
-        .groupBy("user_id", "session_id")
-        .agg(F.min("ts").alias("start"))
+    return timed.groupBy("user_id", "session_id", F.trunc(F.col("ts").cast("date"), grain).alias("period")).agg(
+        F.min("ts").alias("start"), F.min(F.when(spec.is_attempt(), F.col("ts"))).alias("attempt_at")
     )
+
+
+def segment_spans(starts: DataFrame, owned_events: DataFrame, spec: SegmentSpec, grain: str) -> DataFrame:
+    """``enter, leave``: the month or week in which each user joins the segment, and that of their first owned event.
+
+    ``starts`` is what ``session_starts`` gives. Users who own an event by the end of the period in which they qualify
+    never count; ``leave`` is null for those who stay.
+    """
+    sessions = starts.where(F.col("session_id").isNotNull()).groupBy("user_id", "session_id").agg(F.min("start").alias("start"))
     by_start = Window.partitionBy("user_id").orderBy("start", "session_id")
     repeat_at = (
-        starts.withColumn("_n", F.row_number().over(by_start))
+        sessions.withColumn("_n", F.row_number().over(by_start))
         .where(F.col("_n") <= spec.min_sessions)
         .where(F.col("_n") == spec.min_sessions)
         .select("user_id", F.col("start").alias("repeat_at"))
     )
-    attempt_at = timed.where(spec.is_attempt()).groupBy("user_id").agg(F.min("ts").alias("attempt_at"))
+    attempt_at = starts.where("attempt_at IS NOT NULL").groupBy("user_id").agg(F.min("attempt_at").alias("attempt_at"))
     owned_at = (
         owned_events.where(F.col("owner_id").isNotNull())
         .groupBy(F.col("owner_id").alias("user_id"))
@@ -92,8 +112,9 @@ def weekly_segment_flow(kept: DataFrame, owned_events: DataFrame, spec: SegmentS
     Running totals of entries and exits over the few weeks are compared between
     the weeks that have actions, so an exit in a silent week shows in the next one.
     """
-    spans = segment_spans(kept, owned_events, spec, "week")
-    weeks = kept.where(F.col("ts").isNotNull()).select(F.trunc(F.col("ts").cast("date"), "week").alias("week")).distinct()
+    starts = materialize(session_starts(kept, spec, "week"))
+    spans = segment_spans(starts, owned_events, spec, "week")
+    weeks = starts.select(F.col("period").alias("week")).distinct()
     events = (
         spans.select(F.col("enter").alias("week"), F.lit(1).alias("i"), F.lit(0).alias("o"), F.lit(False).alias("shown"))
         .unionByName(spans.where("leave IS NOT NULL").select(F.col("leave").alias("week"), F.lit(0).alias("i"), F.lit(1).alias("o"), F.lit(False).alias("shown")))
@@ -122,12 +143,12 @@ def segment_size_by_period(kept: DataFrame, owned_events: DataFrame, spec: Segme
     periods and a running sum over the (few) periods gives the sizes, so the
     segment is never rebuilt period by period.
     """
-    timed = kept.where(F.col("ts").isNotNull())
-    spans = segment_spans(kept, owned_events, spec, grain)
+    starts = materialize(session_starts(kept, spec, grain))
+    spans = segment_spans(starts, owned_events, spec, grain)
     steps = spans.select(F.col("enter").alias("month"), F.lit(1).alias("step")).unionByName(
         spans.where(F.col("leave").isNotNull()).select(F.col("leave").alias("month"), F.lit(-1).alias("step"))
     )
-    months = timed.select(F.trunc(F.col("ts").cast("date"), grain).alias("month")).distinct()
+    months = starts.select(F.col("period").alias("month")).distinct()
     deltas = steps.groupBy("month").agg(F.sum("step").alias("step"))
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     calendar = months.join(deltas, "month", "full").fillna(0, ["step"])

@@ -28,6 +28,17 @@ def session_bounds(kept: DataFrame) -> DataFrame:
     )
 
 
+def session_outlines(kept: DataFrame, spec: SegmentSpec) -> DataFrame:
+    """``user_id, session_id, minutes, attempted, pressed``: all that the questions on attempt sessions need to know.
+
+    ``attempted`` tells of a row that is an attempt, ``pressed`` of one that is an in-version press on any screen.
+    """
+    flags = {"attempted": spec.is_attempt(), "pressed": spec.in_version() & spec.is_press()}
+    found = [F.bool_or(F.coalesce(flag, F.lit(False))).alias(name) for name, flag in flags.items()]
+    sessions = kept.groupBy("user_id", "session_id").agg(F.min("ts").alias("low"), F.max("ts").alias("high"), *found)
+    return sessions.select("user_id", "session_id", whole_minutes("low", "high").alias("minutes"), *flags)
+
+
 def segment_rows(kept: DataFrame, segment: DataFrame) -> DataFrame:
     """Rows of segment users."""
     return kept.join(segment, "user_id", "left_semi")

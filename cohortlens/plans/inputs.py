@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators import actions as A
 from cohortlens.operators import segments as S
 from cohortlens.operators import screens as SC
+from cohortlens.plans.ingested import typed_actions
 from cohortlens.sources import Tables
 from cohortlens.spec import DEFAULT_SPEC, SegmentSpec
 
@@ -54,8 +55,14 @@ class Inputs:
         return A.exclude_internal(self.typed, self.tables.staff_accounts, self.spec)
 
     def by_action(self) -> "Inputs":
-        """The same inputs with every action once, so that all that is built from them counts actions, not deliveries."""
-        return self if self.ingested is not None else Inputs(self.tables, self.spec, self.folded.select(*A.TYPED_COLUMNS))
+        """The same inputs with every action once, so that all that is built from them counts actions, not deliveries.
+
+        They read the typed table of the folder, which the first report to ask for it writes.
+        """
+        if self.ingested is not None:
+            return self
+        spark, folder = self.tables.spark, self.tables.folder
+        return Inputs.from_ingested(spark, folder, typed_actions(spark, folder), self.spec)
 
     def without_internal(self, rows: DataFrame) -> DataFrame:
         """``rows`` without the accounts that ``spec`` leaves out."""
@@ -64,12 +71,12 @@ class Inputs:
     @property
     def actions(self) -> DataFrame:
         """Typed rows of non-internal users, one per action: its earliest delivery."""
-        return A.exclude_internal(self.folded, self.tables.staff_accounts, self.spec)
+        return self.by_action().kept
 
     @property
     def folded(self) -> DataFrame:
         """Every action once, typed."""
-        return self.typed if self.ingested is not None else A.fold_copies(self.typed)
+        return self.by_action().typed
 
     @property
     def owners(self) -> DataFrame:

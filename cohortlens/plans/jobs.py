@@ -21,29 +21,13 @@ from cohortlens.operators import screens as SC
 from cohortlens.operators import segments as S
 from cohortlens.operators import sessions as SS
 from cohortlens.plans.batches import ActionTable, folded_schema
+from cohortlens.plans.ingested import write_typed_actions
 from cohortlens.plans.inputs import Inputs
 from cohortlens.plans.storage import materialize, run_folder, write_table
 from cohortlens.sources import read_table
 from cohortlens.spec import DEFAULT_SPEC
 
 
-def write_typed_actions(spark: SparkSession, folder: str) -> str:
-    """Type and fold the raw action files into one row per ``action_id``; return the typed table's folder.
-
-    Writes ``actions/`` (the typed table) and ``bad_time_count/`` (one row:
-    ``n_actions, n_bad_times``) in one run folder.
-    """
-    out = run_folder(spark, "user_actions")
-    raw = read_table(spark, f"{folder.rstrip('/')}/user_actions.parquet", "user_actions")
-    typed = write_table(A.fold_copies(A.type_actions(raw)), f"{out}/actions")
-    counts = typed.agg(
-        F.count(F.lit(1)).cast("long").alias("n_actions"),
-        F.count_if(F.col("ts").isNull()).cast("long").alias("n_bad_times"),
-    )
-    write_table(counts, f"{out}/bad_time_count")
-    return f"{out}/actions"
-
-
 def ingest_user_actions(spark: SparkSession, folder: str) -> DataFrame:
     """The typed action table written by ``write_typed_actions``, read back."""
     path = write_typed_actions(spark, folder)

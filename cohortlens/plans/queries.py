@@ -132,10 +132,14 @@ def user_total_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attempt_time_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean share of their session time that segment users spend in sessions with an attempt; the log is read once."""
     i = _no_catch_all(spark, folder)
-    seg = i.segment
-    durations = SS.attempt_session_durations(i.kept, SS.attempt_sessions(i.kept, seg, i.spec))
-    return SS.attempt_time_share(durations, SS.user_total_minutes(i.kept, seg))
+    sessions = materialize(SS.session_outlines(i.kept, i.spec))
+    segment = materialize(S.attempt_users_of(sessions, i.spec).join(i.owners, "user_id", "left_anti"))
+    own = SS.segment_rows(sessions, segment)
+    ids = own.where(F.col("pressed") & F.col("session_id").isNotNull()).select("session_id").distinct()
+    totals = own.groupBy("user_id").agg(F.sum("minutes").cast("long").alias("total_minutes"))
+    return SS.attempt_time_share(sessions.join(ids, "session_id", "left_semi"), totals)
 
 
 def mean_attempt_session_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +159,8 @@ def trimmed_duration_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_exit_screens(spark: SparkSession, folder: str) -> DataFrame:
-    return SC.session_exit_screens(Inputs.load(spark, folder).segment_actions())
+    i = Inputs.load(spark, folder).by_action()
+    return SC.session_exit_screens(SS.segment_rows(i.kept, i.segment).where(i.spec.in_version()))
 
 
 def exit_screen_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +172,8 @@ def top_screen_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def screen_time_share(spark: SparkSession, folder: str) -> DataFrame:
-    return SC.screen_time_share(Inputs.load(spark, folder).segment_actions())
+    i = Inputs.load(spark, folder).by_action()
+    return SC.screen_time_share(SS.segment_rows(i.kept, i.segment).where(i.spec.in_version()))
 
 
 def last_interactions(spark: SparkSession, folder: str) -> DataFrame:
