@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import actions as A
 from cohortlens.operators import activity as M
+from cohortlens.operators import comebacks as CB
 from cohortlens.operators import diagnosis as D
+from cohortlens.operators import failures as FA
+from cohortlens.operators import journeys as JO
 from cohortlens.operators import reports as R
 from cohortlens.operators import screens as SC
 from cohortlens.operators import segments as S
@@ -381,3 +384,48 @@ def export_segment_audience(spark: SparkSession, folder: str) -> DataFrame:
     audience = people.join(keen, "user_id").join(last, "user_id", "left")
     columns = ["user_id", "display_name", "platform", "country", "last_ts", "is_candidate"]
     return write_table(audience.select(*columns), run_folder(spark, "segment_audience"))
+
+
+# Coming back, paths to an invitation, and failures, over actions counted once
+
+
+def comeback_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely users come back within any number of days, in the failed-attempt segment and among all others."""
+    i = Inputs.load(spark, folder).by_action()
+    days = materialize(CB.active_days(i.kept))
+    return CB.comeback_curve(days, i.segment.withColumn("segment", F.lit("failed_attempt")))
+
+
+def date_range_overlap(spark: SparkSession, folder: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Users active in both of any two date ranges, by default the times between releases.
+
+    Writes the record of who was active when; ``comebacks.range_overlap`` answers other ranges from it.
+    """
+    i = Inputs.load(spark, folder).by_action()
+    record = write_table(CB.active_days(i.kept), run_folder(spark, "active_days"))
+    return CB.range_overlap(record, CB.release_ranges(i.tables.app_releases) if ranges is None else ranges)
+
+
+def attempt_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen patterns that lead up to failed and to successful invitations."""
+    i = Inputs.load(spark, folder).by_action()
+    return JO.frequent_patterns(JO.attempt_paths(i.kept, S.attempt_users(i.kept, i.spec), i.owners, i.spec))
+
+
+def screen_invitation_chance(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance, from each screen, that a session still gets to an invitation."""
+    i = Inputs.load(spark, folder).by_action()
+    return JO.invitation_chances(materialize(JO.screen_moves(i.kept, i.spec)))
+
+
+def failure_rate_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which the share of failed invitations changed for good, with the release before each."""
+    i = Inputs.load(spark, folder).by_action()
+    return FA.failure_rate_shifts(i.kept, i.owners, i.tables.app_releases, i.spec)
+
+
+def match_failed_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user whose invitation failed beside a successful one who was alike before, and whether they came back."""
+    i = Inputs.load(spark, folder).by_action()
+    tried = S.attempt_users(i.kept, i.spec)
+    return FA.match_failed_users(FA.attempt_histories(i.kept, tried, i.owners, i.tables.app_users, i.spec))
