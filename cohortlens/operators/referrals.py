@@ -50,20 +50,11 @@ def _jump(state: DataFrame, max_rounds: int | None) -> DataFrame:
     return state
 
 
-def referral_depth(app_users: DataFrame) -> DataFrame:
-    """``user_id, depth, root_id, in_cycle`` for every user.
-
-    From a user, step to the user named by ``invited_by``; stop at a null, at
-    an id that is not a user, or at a user already on the chain. ``depth``
-    counts the distinct users reached after the start, ``root_id`` is the last
-    of them (the user itself at depth 0), and ``in_cycle`` says the walk
-    stopped on a repeat.
-    """
+def _walk(app_users: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """All users, the links between them, where long walks along these end, and the loop members with their loop's least id."""
     users = app_users.select(F.col("user_id").alias("v"), F.col("invited_by").alias("w"))
     ids = app_users.select(F.col("user_id").alias("w"))
     links = users.where(F.col("w").isNotNull()).join(ids, "w", "left_semi")
-    n_links = links.count()
-
     linked = users.select("v").join(links, "v", "left").select(
         "v",
         F.coalesce("w", "v").alias("ptr"),
@@ -71,8 +62,25 @@ def referral_depth(app_users: DataFrame) -> DataFrame:
         F.col("v").alias("m"),
         F.col("w").isNull().alias("done"),
     )
-    # After more than n_links steps a walk that has not ended must have repeated a user.
-    walked = _jump(linked, max(1, n_links).bit_length() + 1)
+    # After more steps than there are links a walk that has not ended must have repeated a user.
+    walked = _jump(linked, max(1, links.count()).bit_length() + 1)
+    # The pointers of looping users sit on loops and cover every loop member; a
+    # member's window of steps spans its whole loop, so its least id labels the loop.
+    looping = walked.where(~F.col("done"))
+    members = looping.select(F.col("ptr").alias("v")).distinct().join(looping.select("v", "m"), "v")
+    return users, links, walked, members
+
+
+def referral_depth(app_users: DataFrame) -> DataFrame:
+    """``user_id, depth, root_id, in_cycle`` for every user.
+
+    From a user, step to the user named by ``invited_by``; stop at a null, at
+    an id that is not a user, or at a user already on the chain. ``depth``
+    counts the distinct users reached after the start, ``root_id`` is the last
+    of them (the user itself at depth 0), and ``in_cycle`` says the walk
+    stopped on a repeat.
+    """
+    users, links, walked, members = _walk(app_users)
 
     ended = walked.where(F.col("done")).select(
         F.col("v").alias("user_id"), F.col("d").alias("depth"), F.col("ptr").alias("root_id"),
@@ -80,9 +88,6 @@ def referral_depth(app_users: DataFrame) -> DataFrame:
     )
     looping = walked.where(~F.col("done"))
 
-    # The pointers of looping users sit on loops and cover every loop member; a
-    # member's window of steps spans its whole loop, so its least id labels the loop.
-    members = looping.select(F.col("ptr").alias("v")).distinct().join(looping.select("v", "m"), "v")
     sizes = members.groupBy("m").agg(F.count(F.lit(1)).alias("size"))
     member_links = links.join(members.select("v"), "v", "left_semi")
     entry_info = (
@@ -112,3 +117,41 @@ def referral_depth(app_users: DataFrame) -> DataFrame:
         F.lit(True).alias("in_cycle"),
     )
     return ended.unionByName(looped)
+
+
+def inviter_reach(app_users: DataFrame, owners: DataFrame) -> DataFrame:
+    """``user_id, n_direct, n_total, n_owners`` of every user who brought in others, directly or through invited users.
+
+    ``n_owners`` of them own an event. Users who invited each other in a circle each brought in all others of it and
+    all whom these brought in; an invitation of oneself counts for nothing. Totals flow up the invitation trees in
+    strides that double, so a chain of length ``n`` takes about ``log2(n)`` rounds.
+    """
+    users, links, _, members = _walk(app_users)
+    members = materialize(members)
+    flags = users.select("v").join(owners.select(F.col("user_id").alias("v"), F.lit(1).alias("owner")), "v", "left")
+    up = links.join(members.select("v"), "v", "left_anti").select("v", F.col("w").alias("ptr"))
+    state = flags.join(up, "v", "left").select(
+        "v", "ptr", F.lit(1).cast("long").alias("n"), F.coalesce("owner", F.lit(0)).cast("long").alias("o"), F.coalesce("owner", F.lit(0)).alias("own")
+    )
+    state = materialize(state)
+    while not state.where("ptr IS NOT NULL").isEmpty():
+        gained = state.where("ptr IS NOT NULL").groupBy(F.col("ptr").alias("v")).agg(F.sum("n").alias("more_n"), F.sum("o").alias("more_o"))
+        further = state.select(F.col("v").alias("ptr"), F.col("ptr").alias("next"))
+        state = materialize(
+            state.join(gained, "v", "left").join(further, "ptr", "left").select(
+                "v", F.col("next").alias("ptr"),
+                (F.col("n") + F.coalesce("more_n", F.lit(0))).alias("n"), (F.col("o") + F.coalesce("more_o", F.lit(0))).alias("o"), "own",
+            )
+        )
+    in_loops = state.join(members, "v")
+    loops = in_loops.groupBy("m").agg(F.sum("n").alias("loop_n"), F.sum("o").alias("loop_o"))
+    looped = members.join(loops, "m").select("v", "loop_n", "loop_o")
+    direct = links.where("v != w").groupBy(F.col("w").alias("v")).agg(F.count(F.lit(1)).alias("n_direct"))
+    return (
+        state.join(looped, "v", "left")
+        .join(direct, "v")
+        .select(
+            F.col("v").alias("user_id"), "n_direct",
+            (F.coalesce("loop_n", "n") - 1).alias("n_total"), (F.coalesce("loop_o", "o") - F.col("own")).alias("n_owners"),
+        )
+    )

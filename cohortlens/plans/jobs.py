@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import actions as A
+from cohortlens.operators import checks as CK
 from cohortlens.operators import churn as CH
 from cohortlens.operators import activity as M
 from cohortlens.operators import referrals as RF
@@ -25,6 +26,7 @@ from cohortlens.plans.ingested import write_typed_actions
 from cohortlens.plans.inputs import Inputs
 from cohortlens.plans.storage import materialize, run_folder, write_table
 from cohortlens.sources import read_table
+from cohortlens.sources.tables import SCHEMAS
 from cohortlens.spec import DEFAULT_SPEC
 
 
@@ -84,6 +86,35 @@ def referral_depth(spark: SparkSession, folder: str) -> DataFrame:
     return RF.referral_depth(Inputs.load(spark, folder).tables.app_users)
 
 
+def inviter_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """The users each inviter brought in, directly and through those users' own invitations."""
+    i = Inputs.load(spark, folder)
+    return RF.inviter_reach(i.tables.app_users, i.owners)
+
+
+def correct_client_clocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every action with its time set right where its session's client clock was whole hours off."""
+    return write_table(CK.correct_clocks(Inputs.load(spark, folder).folded), run_folder(spark, "corrected_actions"))
+
+
+def audit_usage_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Count missing, distinct and dangling values in every column of the five tables, and write the dangling rows."""
+    t, out = Inputs.load(spark, folder).tables, run_folder(spark, "table_audit")
+    people = t.app_users.select("user_id").unionByName(t.staff_accounts.select("user_id"))
+    leads = {
+        ("user_actions", "user_id"): people,
+        ("owned_events", "owner_id"): people,
+        ("app_users", "invited_by"): people,
+        ("user_actions", "app_version"): t.app_releases.select("app_version"),
+    }
+    counts = []
+    for (table, column), known in leads.items():
+        lost = write_table(CK.orphans(t.table(table), column, known), f"{out}/orphans/{table}.{column}")
+        counts.append((table, column, lost.count()))
+    found = spark.createDataFrame(counts, "table_name string, column_name string, n_orphans bigint")
+    return CK.union_all([CK.column_audit(t.table(name), name) for name in SCHEMAS]).join(found, ["table_name", "column_name"], "left")
+
+
 REPORT_ANSWERS = (
     "first_session_attempt_count",
     "session_count_shares",
