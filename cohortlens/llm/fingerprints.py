@@ -144,11 +144,12 @@ def keep_one(
     named = materialize(_components(prints, max_distance))
     times = prints.groupBy("id").agg(F.count("*").alias("times"))
     kept = named.select(F.col("component_id").alias("id")).distinct().join(times, "id").where("times = 1")
-    once = docs.join(kept.select(F.col("id").alias("kept_id")), F.col(id_column) == F.col("kept_id"), "left_semi")
-    repeated = times.where("times > 1 OR id IS NULL").select(F.col("id").alias("repeated_id"))
+    # Columns are named with their tables, as those of ``docs`` may have any names.
+    once = docs.join(kept, docs[id_column] == kept["id"], "left_semi")
+    repeated = times.where("times > 1 OR id IS NULL")
     if repeated.isEmpty():
         return once
-    rest = docs.join(repeated, F.col(id_column).eqNullSafe(F.col("repeated_id")), "left_semi")
+    rest = docs.join(repeated, docs[id_column].eqNullSafe(repeated["id"]), "left_semi")
     whole = rest.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("fingerprint"))
     whole = whole.join(named, "fingerprint").where(F.col("id").eqNullSafe(F.col("component_id"))).dropDuplicates(["component"])
     return once.unionByName(whole.select("row.*"))

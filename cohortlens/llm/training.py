@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str, held_out, rows: int, id_column: str = "doc_id") -> DataFrame:
-    """At most ``rows`` of the labelled documents that are not held out, picked by a hash of the id, with 0/1 ``label``.
+def training_rows(
+    docs: DataFrame, labels: DataFrame, label: str, held_out, rows: int, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``text`` and 0/1 ``label`` of at most ``rows`` labelled documents that are not held out, picked by a hash of the id.
 
     The picked ids are broadcast, so no text is shuffled. Ids labelled twice
-    take the larger label, and null ids and labels are left out.
+    take the larger label, and null ids and labels are left out. Other columns
+    of ``docs`` are not read, whatever their names.
     """
     known = labels.where(F.col(label).isNotNull() & F.col(id_column).isNotNull() & ~held_out)
     known = known.groupBy(F.col(id_column).alias("labelled_id")).agg((F.max(label) > 0).cast("double").alias("label"))
     picked = known.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(rows)
-    return docs.join(F.broadcast(picked), F.col(id_column) == F.col("labelled_id")).drop("labelled_id")
+    texts = docs.select(F.col(id_column).alias("labelled_id"), F.col(text_column).alias("text"))
+    return texts.join(F.broadcast(picked), "labelled_id").select("text", "label")
 
 
 def logistic(rows: DataFrame, l1: float = 0.0, l2: float = 1e-4) -> tuple[float, list[float]]:
