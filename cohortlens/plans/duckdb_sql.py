@@ -554,3 +554,15 @@ NAME_VARIANTS_SQL = _with(
     "told AS (SELECT *, first_value(value) OVER (PARTITION BY column_name, regexp_replace(lower(value), '[\\s\\x{85}\\p{Z}]+', '', 'g') "
     "ORDER BY n_actions DESC, value) AS usual_value FROM counts)",
 ) + "SELECT column_name, value, usual_value, n_actions, n_users FROM told WHERE value <> usual_value"
+
+# Sessions whose last action is more than half an hour before the latest action of any user.
+LIVE_ENDED_SESSIONS_SQL = _with(
+    FOLDED,
+    FOLDED_KEPT,
+    TIMED,
+    "sessions AS (SELECT user_id, session_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_actions, "
+    f"coalesce(bool_or(interaction = '{PRESS}'), false) AS has_attempt FROM timed GROUP BY user_id, session_id)",
+) + (
+    "SELECT user_id, session_id, first_ts, last_ts, date_sub('minute', first_ts, last_ts) AS minutes, n_actions, has_attempt "
+    "FROM sessions WHERE last_ts + INTERVAL 30 MINUTE < (SELECT max(ts) FROM timed)"
+)
