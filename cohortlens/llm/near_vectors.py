@@ -8,14 +8,18 @@ bias, within a bound that shrinks with the number of coordinates. Only pairs
 whose upper confidence bound reaches the threshold are computed exactly.
 
 Pairs are met in buckets: vectors share one if their largest coordinates agree
-under two further rotations, in any of several tables. Buckets of any size are
+under some further rotations, in any of several tables. The more vectors, the
+more rotations have to agree, so that buckets stay small; the number of tables
+follows from the share of pairs at the threshold that are to meet. Buckets of any size are
 cut into blocks, and pairs of blocks are spread over tasks that give counts and
 a few connecting links for each vector, never the pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +37,37 @@ BLOCK = 512
 ERRORS = 6.0
 CODED = "first bigint, copies bigint, vector array<{kind}>, code binary, factor float, tables array<int>"
 LINKED = "first bigint, links bigint, root bigint"
-
-
-def coded(vectors: DataFrame, tables: int) -> DataFrame:
-    """Add to (first, copies, vector) the unit vector's code and factor, and its bucket in every table."""
+#: Vectors that an average bucket may hold before a further rotation has to agree.
+FULL = 8 * BLOCK
+#: Bucket keys are taken modulo this prime to fit 32 bits.
+KEYS = (1 << 31) - 1
+
+
+@cache
+def agreement(size: int, cosine: float) -> float:
+    """The chance that a random rotation gives two vectors of ``size`` components at ``cosine`` the same largest coordinate."""
+    random = np.random.default_rng([SEED, size])
+    first, other = random.normal(size=(2, 4096, size))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (first * other).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    second = cosine * first + np.sqrt(max(0, 1 - cosine**2)) * other
+    at, rows = np.abs(first).argmax(axis=1), np.arange(len(first))
+    same = (at == np.abs(second).argmax(axis=1)) & (first[rows, at] * second[rows, at] > 0)
+    return max(same.mean(), 1 / len(first))
+
+
+def shape(size: int, count: int, threshold: float, recall: float) -> tuple[int, int]:
+    """How many rotations a key has and how many tables there are, for ``count`` vectors of ``size`` components."""
+    turns = 2
+    while count > FULL * (2 * size) ** turns:
+        turns += 1
+    met = agreement(size, threshold) ** turns
+    return turns, max(1, math.ceil(math.log(1 - recall) / math.log1p(-met))) if met < 1 else 1
+
+
+def coded(vectors: DataFrame, count: int, threshold: float, recall: float) -> DataFrame:
+    """Add to the ``count`` rows (first, copies, vector) the unit vector's code and factor, and its bucket in every table."""
     schema = CODED.format(kind="float" if dict(vectors.dtypes)["vector"] == "array<float>" else "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +75,8 @@ def coded(vectors: DataFrame, tables: int) -> DataFrame:
             for rows, matrix in matrices(batch.column("vector")):
                 size = matrix.shape[1]
                 unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-                turns = rotations(size, 1 + 2 * tables, SEED)
+                per_key, tables = shape(size, count, threshold, recall)
+                turns = rotations(size, 1 + per_key * tables, SEED)
                 turned = unit @ turns[0]
                 factor = np.abs(turned).sum(axis=1) / np.sqrt(size)
                 code = np.packbits(turned > 0, axis=1)
@@ -53,7 +85,9 @@ def coded(vectors: DataFrame, tables: int) -> DataFrame:
                     other = unit @ turn
                     at = np.abs(other).argmax(axis=1)
                     largest.append(2 * at + (other[np.arange(len(at)), at] > 0))
-                keys = np.stack([a * 2 * size + b for a, b in zip(largest[::2], largest[1::2])], axis=1)
+                keys = np.zeros((len(rows), tables), np.int64)
+                for turn in range(per_key):
+                    keys = (keys * 2 * size + np.stack(largest[turn::per_key], axis=1)) % KEYS
                 offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * tables)
                 taken = batch.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
@@ -176,14 +210,14 @@ def _by_length(cells: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
 
 
 def near_vectors(
-    table: DataFrame, threshold: float = 0.9, tables: int = 12, id_column: str = "vec_id", vector_column: str = "embedding"
+    table: DataFrame, threshold: float = 0.9, recall: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
     """Each vector's number of links, the least id it reaches through links, and whether that is its own.
 
     Vectors are linked if their cosine, in double precision, is at least
-    ``threshold``. Links found are exact; more ``tables`` find more of those
-    close to the threshold (12 find 94 % of pairs at a cosine of exactly 0.9 in 64
-    dimensions, and practically all from 0.95). There is one row for each row
+    ``threshold``. Links found are exact; ``recall`` is the share found of pairs
+    exactly at the threshold, in vectors of any length and tables of any size,
+    and closer pairs are found more surely. There is one row for each row
     of ``table``. Vectors that are null, empty, zero or hold a null or
     non-finite component have no links, and vectors of different lengths are
     never linked. Rows that share an id count as one vector of a group of
@@ -196,7 +230,7 @@ def near_vectors(
     classes = rows.where("vector IS NOT NULL").groupBy("vector").agg(
         F.min("id").alias("first"), F.count_distinct("id").alias("copies")
     )
-    found = materialize(linked(coded(classes, tables), threshold))
+    found = materialize(linked(coded(classes, rows.count(), threshold, recall), threshold))
     counts = found.groupBy("first").agg(F.sum("links").alias("links"))
     reached = components(found.select("first", "root"))
     classes = classes.join(counts, "first", "left").join(reached, F.col("first") == F.col("node"), "left")

@@ -7,6 +7,10 @@ is at least d - r away from vectors at most r from it, and r - d from those at
 least r away; with the largest norm in an annulus this bounds every inner
 product there. Annuli near the query come first, and those whose bound stays
 below the query's k-th best score so far are skipped, so nothing is lost.
+
+Queries are indexed like the rows, and both are cut into stretches of bounded
+size. One job meets every stretch of queries with every stretch of the index. A
+query starts with the k-th best score among a few known rows as its bound.
 """
 
 from __future__ import annotations
@@ -22,30 +26,50 @@ from cohortlens.llm.vectors import finite, matrices
 from cohortlens.plans.storage import materialize
 
 INDEXED = "id bigint, vector array<bigint>, pivot int, distance double"
-FOUND = "query int, id bigint, score bigint"
-#: Queries that are searched for together, and rows of an annulus.
-QUERY_BLOCK = 4096
+FOUND = "query bigint, query_id bigint, id bigint, score bigint"
+#: Queries of a stretch, components of all vectors in a stretch of the index, and rows of an annulus.
+QUERY_BLOCK = 8192
+STRETCH = 1 << 22
 ANNULUS = 256
+#: Rows of the table that every query is scored against first.
+KNOWN = 1024
+
 
+class Known:
+    """A few rows of the table, by vector length: all give queries a first bound, and the first ``pivots`` are the pivots."""
 
-def choose_pivots(vectors: DataFrame, count: int) -> dict[int, np.ndarray]:
-    """``count`` of the (id, vector) rows, picked by a hash of the id, as one matrix for each vector length."""
-    picked = vectors.orderBy(F.xxhash64("id"), "id").limit(count).toArrow()["vector"].combine_chunks()
-    return {m.shape[1]: m for _, m in matrices(picked)} if len(picked) else {}
+    def __init__(self, vectors: DataFrame, pivots: int):
+        picked = vectors.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(max(KNOWN, pivots)).toArrow()
+        ids = picked["id"].to_numpy()
+        groups = matrices(picked["vector"].combine_chunks()) if len(picked) else []
+        self.rows = {m.shape[1]: (ids[rows], m) for rows, m in groups}
+        self.pivots = pivots
 
+    def centres(self, size: int) -> np.ndarray:
+        """The pivots for vectors of ``size`` components: the origin if no such row is known."""
+        return self.rows[size][1][: self.pivots] if size in self.rows else np.zeros((1, size))
 
-def centres(pivots: dict[int, np.ndarray], size: int) -> np.ndarray:
-    """The pivots for vectors of ``size`` components: the origin if none was picked."""
-    return pivots.get(size, np.zeros((1, size)))
+    def bound(self, queries: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+        """A score that at least ``k`` rows other than the query's own reach, for each query."""
+        known, matrix = self.rows.get(queries.shape[1], (np.zeros(0, np.int64), np.zeros((0, queries.shape[1]))))
+        if len(known) < k:
+            return np.full(len(queries), -np.inf)
+        scores = queries @ matrix.T
+        scores[ids[:, None] == known] = -np.inf
+        return -np.partition(-scores, k - 1, axis=1)[:, k - 1]
 
+    def stretch_rows(self) -> int:
+        """Rows in a stretch of the index, so that their matrix stays small."""
+        return max(ANNULUS, STRETCH // max(self.rows, default=1))
 
-def index(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
-    """Key the (id, vector) rows by nearest pivot and distance, sorted by both within evenly filled partitions."""
+
+def index(vectors: DataFrame, known: Known, stretch_rows: int) -> DataFrame:
+    """Key the (id, vector) rows by nearest pivot and distance, sort them by both, and number ``stretch_rows`` at a time as a ``stretch``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, matrix in matrices(batch.column("vector")):
-                near = centres(pivots, matrix.shape[1])
+                near = known.centres(matrix.shape[1])
                 pivot = ((near**2).sum(axis=1) - 2 * matrix @ near.T).argmin(axis=1)
                 distance = np.linalg.norm(matrix - near[pivot], axis=1)
                 taken = batch.take(pa.array(rows))
@@ -55,14 +79,18 @@ def index(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
                 )
 
     order = ["pivot", "distance", "id"]
-    return vectors.select("id", "vector").mapInArrow(run, INDEXED).repartitionByRange(*order).sortWithinPartitions(*order)
+    keyed = vectors.select("id", "vector").mapInArrow(run, INDEXED).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Rows are numbered within their partition in the low 33 bits, and the partition above them.
+    keyed = materialize(keyed.withColumn("row", F.monotonically_increasing_id()))
+    part, place = F.shiftright("row", 33), F.col("row").bitwiseAND((1 << 33) - 1)
+    return keyed.withColumn("stretch", F.shiftleft(part, 33) + F.floor(place / stretch_rows))
 
 
 class Best:
-    """The k best (score, id) of each query so far; equal scores prefer the smaller id."""
+    """The k best (score, id) of each query so far; equal scores prefer the smaller id, and none below ``least`` matters."""
 
-    def __init__(self, queries: np.ndarray, ids: np.ndarray, k: int):
-        self.queries, self.ids, self.k = queries, ids, k
+    def __init__(self, queries: np.ndarray, ids: np.ndarray, least: np.ndarray, k: int):
+        self.queries, self.ids, self.least, self.k = queries, ids, least, k
         self.norms = np.linalg.norm(queries, axis=1)
         self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
@@ -81,7 +109,7 @@ class Best:
         annuli = [part[i : i + ANNULUS] for part in parts for i in range(0, len(part), ANNULUS)]
         bounds = [self.bounds(vectors[a], near[a[0]], distance[a]) for a in annuli]
         for i in np.argsort([gap.mean() for gap, _ in bounds]):
-            some = np.flatnonzero(bounds[i][1] >= self.scores[:, -1])
+            some = np.flatnonzero(bounds[i][1] >= np.maximum(self.scores[:, -1], self.least))
             if len(some):
                 self.take(ids[annuli[i]], vectors[annuli[i]], some)
 
@@ -98,24 +126,33 @@ class Best:
             self.scores[query], self.found[query] = scores[row, at], ids[row, at]
 
 
-def search(indexed: DataFrame, pivots: dict[int, np.ndarray], queries: pa.Table, k: int) -> DataFrame:
-    """Each query's k best rows in every partition of the index; ``query`` is the row number in ``queries`` (id, vector)."""
-    ids = queries["id"].to_numpy()
-    groups = matrices(queries["vector"].combine_chunks())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = {m.shape[1]: (rows, Best(m, ids[rows], k)) for rows, m in groups}
-        for batch in batches:
-            for rows, matrix in matrices(batch.column("vector")):
-                if matrix.shape[1] in best:
-                    pivot, distance, found = (batch.column(c).to_numpy()[rows] for c in ("pivot", "distance", "id"))
-                    best[matrix.shape[1]][1].visit(matrix, found, centres(pivots, matrix.shape[1])[pivot], pivot, distance)
-        for rows, state in best.values():
-            query, at = np.nonzero(np.isfinite(state.scores))
-            columns = rows[query].astype(np.int32), state.found[query, at], state.scores[query, at].astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[c.split()[0] for c in FOUND.split(", ")])
-
-    return indexed.mapInArrow(run, FOUND)
+def search(queries: DataFrame, indexed: DataFrame, known: Known, k: int) -> DataFrame:
+    """Each query's k best rows in every stretch of the index; ``query`` is the row number in ``queries``."""
+
+    def run(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        found = [pa.table({c.split()[0]: pa.array([], pa.int64()) for c in FOUND.split(", ")})]
+        if not asked.num_rows or not rows.num_rows:
+            return found[0]
+        rows = rows.sort_by([("pivot", "ascending"), ("distance", "ascending")])
+        pivot, distance, ids = (rows[c].to_numpy() for c in ("pivot", "distance", "id"))
+        stretches = {m.shape[1]: (at, m) for at, m in matrices(rows["vector"].combine_chunks())}
+        query, query_id = asked["row"].to_numpy(), asked["id"].to_numpy()
+        for some, matrix in matrices(asked["vector"].combine_chunks()):
+            size = matrix.shape[1]
+            if size not in stretches:
+                continue
+            at, vectors = stretches[size]
+            best = Best(matrix, query_id[some], known.bound(matrix, query_id[some], k), k)
+            best.visit(vectors, ids[at], known.centres(size)[pivot[at]], pivot[at], distance[at])
+            n, place = np.nonzero(np.isfinite(best.scores) & (best.scores >= best.least[:, None]))
+            columns = query[some[n]], query_id[some[n]], best.found[n, place], best.scores[n, place].astype(np.int64)
+            found.append(pa.table(dict(zip(found[0].column_names, map(pa.array, columns)))))
+        return pa.concat_tables(found)
+
+    blocks = queries.select(F.col("stretch").alias("block")).distinct()
+    stretches = indexed.select(F.col("stretch").alias("against")).distinct()
+    asked = queries.crossJoin(stretches).groupBy("stretch", "against")
+    return asked.cogroup(indexed.crossJoin(blocks).groupBy("block", "stretch")).applyInArrow(run, FOUND)
 
 
 def top_scores(
@@ -129,28 +166,17 @@ def top_scores(
     null or empty or has a null component, take no part, and vectors meet only
     those of their own length. A repeated query with the same vector is asked
     once, with another vector on its own; repeated rows of the table rank one
-    by one. The queries are searched in blocks of some thousands, the only rows that tasks hold whole.
+    by one. A task holds one stretch of queries and one of the index at a time.
     """
 
     def plain(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<bigint>").alias("vector"))
         return rows.where(F.col("id").isNotNull() & finite(F.col("vector")))
 
-    rows, asked = plain(table), plain(queries).distinct()
-    chosen = choose_pivots(rows, pivots)
-    indexed = materialize(index(rows, chosen))
-    blocks = -(-asked.count() // QUERY_BLOCK) or 1
-    results = []
-    for block in range(blocks):
-        some = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
-        names = table.sparkSession.createDataFrame(
-            pa.table({"query": pa.array(range(len(some)), pa.int32()), "query_id": some["id"]})
-        )
-        found = search(indexed, chosen, some, k) if len(some) else indexed.limit(0).selectExpr("0 query", "id", "id score")
-        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
-        best = found.withColumn("rank", rank).where(F.col("rank") <= k).join(names, "query")
-        results.append(materialize(best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")))
-    out = results[0]
-    for more in results[1:]:
-        out = out.unionByName(more)
-    return out
+    rows = plain(table)
+    known = Known(rows, pivots)
+    asked = index(plain(queries).distinct(), known, QUERY_BLOCK)
+    found = search(asked, index(rows, known, known.stretch_rows()), known, k)
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -78,7 +78,7 @@ def vectors(spark):
 def test_near_vectors(spark, monkeypatch):
     values, table = vectors(spark)
     monkeypatch.setattr(near_vectors, "BLOCK", 8)  # so that buckets are cut into several blocks
-    found = {r.vec_id: r for r in near_vectors.near_vectors(table, 0.9, tables=40).collect()}
+    found = {r.vec_id: r for r in near_vectors.near_vectors(table, 0.9, recall=0.999999).collect()}
     unit = {i: np.array(v, np.float64) / np.linalg.norm(v) for i, v in enumerate(values[:-8])}
     unit |= {i: np.array(values[i]) / np.linalg.norm(values[i]) for i in (len(values) - 2, len(values) - 1)}
     close = {(a, b) for a in unit for b in unit if a != b and len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.9}
@@ -89,8 +89,32 @@ def test_near_vectors(spark, monkeypatch):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (links, least.get(i, i), least.get(i, i) == i)
 
 
+def test_near_vectors_finds_links_in_vectors_of_any_length():
+    """The share of pairs at the threshold that meet in a bucket, with the rotations of tables small and large."""
+    random = np.random.default_rng(8)
+    for size, count in ((64, 10**5), (64, 10**9), (384, 10**5), (768, 10**5)):
+        per_key, tables = near_vectors.shape(size, count, 0.9, 0.95)
+        assert per_key == (3 if count == 10**9 else 2)
+        pairs = [np.linalg.qr(random.normal(size=(size, 2)))[0].T for _ in range(400)]
+        a = np.stack([p[0] for p in pairs])
+        b = np.stack([0.9 * p[0] + np.sqrt(0.19) * p[1] for p in pairs])
+        met = np.zeros(len(a), bool)
+        turns = near_vectors.rotations(size, 1 + per_key * tables, near_vectors.SEED)[1:]
+        for table in range(tables):
+            same = np.ones(len(a), bool)
+            for turn in turns[table * per_key : (table + 1) * per_key]:
+                x, y = a @ turn, b @ turn
+                at = np.abs(x).argmax(axis=1)
+                rows = np.arange(len(a))
+                same &= (at == np.abs(y).argmax(axis=1)) & (x[rows, at] * y[rows, at] > 0)
+            met |= same
+        assert met.mean() >= 0.9
+
+
 def test_top_scores(spark, monkeypatch):
     monkeypatch.setattr(top_scores, "QUERY_BLOCK", 20)
+    monkeypatch.setattr(top_scores, "STRETCH", 16 * 50)
+    monkeypatch.setattr(top_scores, "KNOWN", 30)
     monkeypatch.setattr(top_scores, "ANNULUS", 16)
     values, table = vectors(spark)
     whole = table.where("vec_id != 243").withColumn("embedding", F.expr("transform(embedding, x -> CASE WHEN isnan(x) OR abs(x) > 1e9 THEN NULL ELSE CAST(floor(x * 8) AS bigint) END)"))
