@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans.storage import materialize
 
-#: Filters travel inside the query plan; longer lists of rules than this allows are refused.
-MOST_BITS = 1 << 27
+#: Filters travel inside the query plan, cut into pieces of so many bits.
+PIECE_BITS = 1 << 26
 
 
 def url_host(url: Column) -> Column:
@@ -37,9 +37,9 @@ def url_path(url: Column) -> Column:
 
 @dataclass(frozen=True)
 class Filter:
-    """One Bloom filter: a bit array in 64-bit words, and how many bits a key sets."""
+    """One Bloom filter: a bit array as pieces of 64-bit words, and how many bits a key sets."""
 
-    words: Column
+    pieces: Column
     bits: int
     hashes: int
 
@@ -52,21 +52,24 @@ class Filter:
         """A filter over the distinct ``count`` rows of ``keys`` (key) that errs for about ``rate`` of other keys."""
         hashes = max(1, round(-math.log2(rate)))
         bits = max(64, math.ceil(count * hashes / math.log(2) / 64) * 64)
-        if bits > MOST_BITS:
-            raise ValueError(f"{count} keys need a filter of {bits} bits; at most {MOST_BITS} are sent with a query")
         places = keys.select(F.explode(F.array(*cls.positions(F.col("key"), bits, hashes, level))).alias("p"))
         words = places.groupBy(F.floor(F.col("p") / 64).alias("w")).agg(
             F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("p") % 64).cast("int"))).alias("b")
         )
-        found = dict(map(tuple, words.select("w", "b").collect()))
-        listed = ",".join(str(found.get(w, 0)) for w in range(bits // 64))
-        return cls(F.from_json(F.lit(f"[{listed}]"), "array<bigint>"), bits, hashes)
+        pieces = []
+        for start in range(0, bits // 64, PIECE_BITS // 64):
+            end = min(start + PIECE_BITS // 64, bits // 64)
+            found = dict(map(tuple, words.where(F.col("w").between(start, end - 1)).select("w", "b").collect()))
+            listed = ",".join(str(found.get(w, 0)) for w in range(start, end))
+            pieces.append(F.from_json(F.lit(f"[{listed}]"), "array<bigint>"))
+        return cls(F.array(*pieces), bits, hashes)
 
     def holds(self, key: Column, level: int) -> Column:
         """Whether all of the key's bits are set."""
         tests = []
         for p in self.positions(key, self.bits, self.hashes, level):
-            word = F.get(self.words, F.floor(p / 64).cast("int"))
+            piece = F.get(self.pieces, F.floor(p / PIECE_BITS).cast("int"))
+            word = F.get(piece, F.floor(p % PIECE_BITS / 64).cast("int"))
             tests.append(F.call_function("shiftrightunsigned", word, (p % 64).cast("int")).bitwiseAND(F.lit(1)) == 1)
         out = tests[0]
         for t in tests[1:]:

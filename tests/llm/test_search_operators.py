@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.llm import fingerprints, near_vectors, top_scores, url_rules
@@ -148,7 +149,9 @@ def test_url_rules(spark):
     assert {r.verdict for r in pages.select(*url_rules.judge(pages, rules.limit(0))).collect()} == {"allow"}
 
 
-def test_cascade_is_exact(spark):
+@pytest.mark.parametrize("piece_bits", [url_rules.PIECE_BITS, 256])
+def test_cascade_is_exact(spark, monkeypatch, piece_bits):
+    monkeypatch.setattr(url_rules, "PIECE_BITS", piece_bits)  # the smaller one cuts filters into several pieces
     universe = spark.range(5000).selectExpr("concat('key', id) AS key")
     listed = universe.where("key LIKE '%7'")
     filters = url_rules.cascade(listed, universe)
