@@ -8,9 +8,9 @@ least r away; with the largest norm in an annulus this bounds every inner
 product there. Annuli near the query come first, and those whose bound stays
 below the query's k-th best score so far are skipped, so nothing is lost.
 
-Queries are indexed like the rows, and both are cut into stretches of bounded
-size. One job meets every stretch of queries with every stretch of the index. A
-query starts with the k-th best score among a few known rows as its bound.
+The index is cut into stretches and the queries into blocks, both of a bounded
+size. One job meets every block with every stretch. A query starts with the k-th
+best score among a few known rows as its bound.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.vectors import finite, matrices
@@ -27,9 +27,9 @@ from cohortlens.plans.storage import materialize
 
 INDEXED = "id bigint, vector array<bigint>, pivot int, distance double"
 FOUND = "query bigint, query_id bigint, id bigint, score bigint"
-#: Queries of a stretch, components of all vectors in a stretch of the index, and rows of an annulus.
+#: Queries of a block, components of all vectors in a stretch of the index, and rows of an annulus.
 QUERY_BLOCK = 8192
-STRETCH = 1 << 22
+STRETCH = 1 << 20
 ANNULUS = 256
 #: Rows of the table that every query is scored against first.
 KNOWN = 1024
@@ -63,8 +63,8 @@ class Known:
         return max(ANNULUS, STRETCH // max(self.rows, default=1))
 
 
-def index(vectors: DataFrame, known: Known, stretch_rows: int) -> DataFrame:
-    """Key the (id, vector) rows by nearest pivot and distance, sort them by both, and number ``stretch_rows`` at a time as a ``stretch``."""
+def index(vectors: DataFrame, known: Known) -> DataFrame:
+    """Key the (id, vector) rows by nearest pivot and distance, and cut them in that order into numbered stretches of equal size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,11 +79,16 @@ def index(vectors: DataFrame, known: Known, stretch_rows: int) -> DataFrame:
                 )
 
     order = ["pivot", "distance", "id"]
-    keyed = vectors.select("id", "vector").mapInArrow(run, INDEXED).repartitionByRange(*order).sortWithinPartitions(*order)
-    # Rows are numbered within their partition in the low 33 bits, and the partition above them.
-    keyed = materialize(keyed.withColumn("row", F.monotonically_increasing_id()))
-    part, place = F.shiftright("row", 33), F.col("row").bitwiseAND((1 << 33) - 1)
-    return keyed.withColumn("stretch", F.shiftleft(part, 33) + F.floor(place / stretch_rows))
+    stretches = -(-vectors.count() // known.stretch_rows()) or 1
+    keyed = vectors.select("id", "vector").mapInArrow(run, INDEXED).repartitionByRange(stretches, *order)
+    return materialize(keyed.withColumn("stretch", F.spark_partition_id()))
+
+
+def in_blocks(queries: DataFrame) -> tuple[DataFrame, int]:
+    """The (id, vector) rows with a number each, ``row``, dealt to blocks; and the number of blocks."""
+    numbered = materialize(queries.withColumn("row", F.monotonically_increasing_id()))
+    blocks = -(-numbered.count() // QUERY_BLOCK) or 1
+    return numbered.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")), blocks
 
 
 class Best:
@@ -127,7 +132,7 @@ class Best:
 
 
 def search(queries: DataFrame, indexed: DataFrame, known: Known, k: int) -> DataFrame:
-    """Each query's k best rows in every stretch of the index; ``query`` is the row number in ``queries``."""
+    """Each query's k best rows in every stretch of the index; ``query`` is its number."""
 
     def run(asked: pa.Table, rows: pa.Table) -> pa.Table:
         found = [pa.table({c.split()[0]: pa.array([], pa.int64()) for c in FOUND.split(", ")})]
@@ -149,10 +154,13 @@ def search(queries: DataFrame, indexed: DataFrame, known: Known, k: int) -> Data
             found.append(pa.table(dict(zip(found[0].column_names, map(pa.array, columns)))))
         return pa.concat_tables(found)
 
-    blocks = queries.select(F.col("stretch").alias("block")).distinct()
-    stretches = indexed.select(F.col("stretch").alias("against")).distinct()
-    asked = queries.crossJoin(stretches).groupBy("stretch", "against")
-    return asked.cogroup(indexed.crossJoin(blocks).groupBy("block", "stretch")).applyInArrow(run, FOUND)
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    asked, blocks = in_blocks(queries)
+    stretches = (indexed.agg(F.max("stretch")).first()[0] or 0) + 1
+    asked = asked.withColumn("against", each(stretches)).groupBy("block", "against")
+    return asked.cogroup(indexed.withColumn("block", each(blocks)).groupBy("block", "stretch")).applyInArrow(run, FOUND)
 
 
 def top_scores(
@@ -166,7 +174,7 @@ def top_scores(
     null or empty or has a null component, take no part, and vectors meet only
     those of their own length. A repeated query with the same vector is asked
     once, with another vector on its own; repeated rows of the table rank one
-    by one. A task holds one stretch of queries and one of the index at a time.
+    by one. A task holds one block of queries and one stretch of the index at a time.
     """
 
     def plain(rows: DataFrame) -> DataFrame:
@@ -175,8 +183,7 @@ def top_scores(
 
     rows = plain(table)
     known = Known(rows, pivots)
-    asked = index(plain(queries).distinct(), known, QUERY_BLOCK)
-    found = search(asked, index(rows, known, known.stretch_rows()), known, k)
+    found = search(plain(queries).distinct(), index(rows, known), known, k)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     best = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

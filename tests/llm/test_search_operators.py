@@ -128,6 +128,7 @@ def test_top_scores(spark, monkeypatch):
             scores = sorted((-sum(map(int.__mul__, vector, v)), i) for i, v in rows.items() if i != query and len(v) == len(vector))
             assert got.pop(query, []) == [(n + 1, i, -s) for n, (s, i) in enumerate(scores[:4])]
     assert not got
+    assert top_scores.top_scores(whole.limit(0), whole).count() == top_scores.top_scores(whole, whole.limit(0)).count() == 0
 
 
 URLS = [None, "", "no scheme", "http://A.Example.NET/en/x?q=/de/", "https://example.net/e", "ftp://net", "http://net/", "x://sub.example.com/de/#a",
