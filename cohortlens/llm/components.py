@@ -7,22 +7,32 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans.storage import materialize
 
+#: Parts that the rows of one key are dealt to.
+PARTS = 256
 
-def _with_least(links: DataFrame) -> DataFrame:
-    """Links (u, v) with the least neighbour of u, or u itself, as ``least``."""
-    least = links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
-    return links.join(least, "u")
+
+def with_least(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``rows`` with the least ``value`` of all rows that share their ``key``, as ``name``; keys are not null.
+
+    A key's rows are parted by a hash of their values, and its least value is sent to those parts only, so that no task
+    holds all rows of a frequent key.
+    """
+    parted = rows.withColumn("part", F.pmod(F.xxhash64(value), F.lit(PARTS)))
+    parts = parted.groupBy(key, "part").agg(F.min(value).alias(name))
+    least = parts.groupBy(key).agg(F.min(name).alias(name), F.collect_list("part").alias("parts"))
+    return parted.join(least.select(key, name, F.explode("parts").alias("part")), [key, "part"]).drop("part")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the least node around it."""
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+    met = with_least(both, "u", "v", "least").where("v > u")
+    return met.select(F.col("v").alias("u"), F.least("least", "u").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every smaller neighbour of a node, and the node, to the least of them."""
-    met = _with_least(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
+    met = with_least(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")), "u", "v", "least")
     ends = F.explode(F.array(F.col("u"), F.col("v"))).alias("u")
     return met.select(ends, F.col("least").alias("v")).where("u != v").distinct()
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.components import components
+from cohortlens.llm.components import components, with_least
 from cohortlens.llm.corpus import remembered
 from cohortlens.plans.storage import materialize
 
@@ -109,11 +109,8 @@ def _components(prints: DataFrame, max_distance: int) -> DataFrame:
     firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     linked = components(near_pairs(firsts.select("fingerprint"), max_distance))
     named = firsts.join(linked, F.col("fingerprint") == F.col("node"), "left")
-    named = named.select("fingerprint", "first", "component")
-    least = named.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("least"))
-    return named.join(least, "component", "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), F.coalesce("least", "first").alias("component_id")
-    )
+    named = named.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    return with_least(named, "component", "first", "component_id").select("fingerprint", "component", "component_id")
 
 
 def near_duplicates(

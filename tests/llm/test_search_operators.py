@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.llm import fingerprints, near_vectors, top_scores, url_rules
-from cohortlens.llm.components import components
+from cohortlens.llm.components import components, with_least
 
 
 def least_reachable(nodes, linked):
@@ -31,6 +31,18 @@ def test_components_of_paths_and_loops(spark):
     assert found == {i: 0 for i in range(41)} | {90: 90, 95: 90, 100: 90, 200: 200, 201: 200}
 
 
+def test_a_hub_is_dealt_to_many_parts(spark):
+    # A node in the middle of the ids has 3000 neighbours, one of which leads on to the least node.
+    links = spark.range(3000).selectExpr("5000L AS a", "id + 4000 + int(id >= 1000) AS b").unionByName(
+        spark.createDataFrame([(4000, 17)], "a bigint, b bigint")
+    )
+    found = components(links)
+    assert (found.count(), found.where("component = 17").count()) == (3002, 3002)
+    rows = spark.createDataFrame([("x", 3), ("x", 1), ("x", 1), ("y", None), ("z", None), ("z", 4)], "k string, v bigint")
+    got = sorted(map(tuple, with_least(rows, "k", "v", "low").select("k", "v", "low").na.fill(-1).collect()))
+    assert got == [("x", 1, 1), ("x", 1, 1), ("x", 3, 1), ("y", -1, -1), ("z", -1, 4), ("z", 4, 4)]
+
+
 def test_near_pairs_equal_brute_force(spark):
     random.seed(2)
     prints = [random.getrandbits(64) for _ in range(60)]
