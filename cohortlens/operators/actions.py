@@ -9,7 +9,7 @@ copies disagree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import parse_client_time
@@ -23,10 +23,10 @@ FOLDED_COLUMNS = ["action_id", *ACTION_FIELDS, "ts", "received_at", "n_copies"]
 CATCH_ALL_KIND = "catch_all"
 
 
-def type_actions(raw: DataFrame) -> DataFrame:
-    """One row per stored row: text columns as stored, ``created_at`` parsed to ``ts``."""
+def type_actions(raw: DataFrame, *more: Column) -> DataFrame:
+    """One row per stored row: text columns as stored, ``created_at`` parsed to ``ts``, and ``more`` columns of ``raw``."""
     return raw.select(
-        "action_id", *ACTION_FIELDS, parse_client_time(F.col("created_at")).alias("ts"), "received_at"
+        "action_id", *ACTION_FIELDS, parse_client_time(F.col("created_at")).alias("ts"), "received_at", *more
     )
 
 

@@ -62,8 +62,8 @@ def session_facts(spark: SparkSession, folder: str) -> DataFrame:
 def merge_action_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the raw log into a typed table one receipt month at a time, merging the first month twice.
 
-    The repeated merge is skipped by the table's ledger, so the result equals
-    a single ingest of the whole log.
+    The repeated merge adds only rows that the table holds already, so the result
+    equals a single ingest of the whole log.
     """
     raw = Inputs.load(spark, folder).tables.user_actions
     first, last = raw.agg(F.min("received_at"), F.max("received_at")).first()
@@ -71,7 +71,7 @@ def merge_action_batches(spark: SparkSession, folder: str) -> DataFrame:
     table = ActionTable(run_folder(spark, "merged_actions"))
     for start, end in [*months, *months[:1]]:
         received = raw.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-        table.merge(spark, f"received-{start:%Y-%m}", received)
+        table.merge(received, F.lit(f"received-{start:%Y-%m}"))
     return table.read(spark)
 
 

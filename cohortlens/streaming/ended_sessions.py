@@ -8,7 +8,7 @@ actions may revise a reported session or open it again.
 The stream keeps one row of state for each action, so that redelivered copies
 count once however late they come. Each micro-batch adds what its new actions
 contribute to their sessions (least and greatest time, number of actions) to a
-log of parts; no earlier part is read or rewritten. ``current_ended_sessions``
+table of parts; no earlier part is read or rewritten. ``current_ended_sessions``
 adds the parts up and lists the sessions that have ended by now.
 """
 
@@ -16,32 +16,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortlens.functions import whole_minutes
 from cohortlens.operators import actions as A
-from cohortlens.plans.batches import BatchLog
+from cohortlens.plans.batches import stored_rows
 from cohortlens.sources.tables import USER_ACTIONS_SCHEMA
 from cohortlens.spec import DEFAULT_SPEC, SegmentSpec
-from cohortlens.streaming.live import batch_key, file_stream, run
-
-PARTS_SCHEMA = T.StructType(
-    [
-        T.StructField("query", T.StringType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("session_id", T.StringType()),
-        T.StructField("first_ts", T.TimestampNTZType()),
-        T.StructField("last_ts", T.TimestampNTZType()),
-        T.StructField("n_actions", T.LongType()),
-        T.StructField("has_attempt", T.BooleanType()),
-    ]
+from cohortlens.streaming.live import file_stream, run
+
+PARTS_SCHEMA = (
+    "query string, written_at timestamp, batch bigint, user_id bigint, session_id string, "
+    "first_ts timestamp_ntz, last_ts timestamp_ntz, n_actions bigint, has_attempt boolean"
 )
 SESSION = ["user_id", "session_id"]
 
 
-def session_parts(root: str) -> BatchLog:
-    """What every micro-batch contributed to its sessions."""
-    return BatchLog(root, PARTS_SCHEMA)
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a checkpoint gives to its query."""
+    return spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first().id
 
 
 def _added_up(n_actions: Column, has_attempt: Column) -> list[Column]:
@@ -58,9 +50,10 @@ def current_ended_sessions(spark: SparkSession, root: str, idle_minutes: int = 3
     A null session id is a session of its own for each user. After a start with
     a new checkpoint, which reads all files again, only that query's parts count.
     """
-    parts = session_parts(root).read(spark, with_time=True)
+    parts = stored_rows(spark, root, PARTS_SCHEMA)
     newest = parts.agg(F.max_by("query", "written_at").alias("query"))  # one row
-    parts = parts.join(newest, "query", "left_semi")
+    # A micro-batch written twice has the same parts twice.
+    parts = parts.join(newest, "query", "left_semi").dropDuplicates(["batch", *SESSION])
     sessions = parts.groupBy(*SESSION).agg(*_span("first_ts", "last_ts"), *_added_up(F.sum("n_actions"), F.col("has_attempt")))
     now = parts.agg(F.max("last_ts").alias("now"))  # one row
     idle = F.make_dt_interval(mins=F.lit(idle_minutes))
@@ -69,16 +62,6 @@ def current_ended_sessions(spark: SparkSession, root: str, idle_minutes: int = 3
     return ended.select(*SESSION, "first_ts", "last_ts", minutes, "n_actions", "has_attempt")
 
 
-def compact_sessions(spark: SparkSession, root: str) -> str | None:
-    """Add the parts of each session up to one, so that reads open fewer files."""
-    return session_parts(root).compact(
-        spark,
-        lambda parts: parts.groupBy("query", *SESSION).agg(
-            *_span("first_ts", "last_ts"), *_added_up(F.sum("n_actions"), F.col("has_attempt")), F.max("written_at").alias("written_at")
-        ),
-    )
-
-
 def live_ended_sessions(
     spark: SparkSession,
     actions_source: str,
@@ -104,15 +87,13 @@ def live_ended_sessions(
         F.min("batch").alias("first_batch"),
         F.max("batch").alias("last_batch"),
     )
-    log = session_parts(out_root)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        key = batch_key(s, checkpoint, batch_id)
         new = batch.where("first_batch = last_batch").select("action.*")
         counted = A.exclude_internal(new, staff, spec).where(F.col("ts").isNotNull())
         parts = counted.groupBy(*SESSION).agg(*_span("ts", "ts"), *_added_up(F.count(F.lit(1)), spec.is_press()))
-        log.write(s, key, parts.withColumn("query", F.lit(key.rpartition("-")[0])))
+        named = parts.select(F.lit(query_id(batch.sparkSession, checkpoint)).alias("query"), F.current_timestamp().alias("written_at"), F.lit(batch_id).cast("long").alias("batch"), "*")
+        named.write.mode("append").parquet(out_root)
 
     run(actions.writeStream.outputMode("update").foreachBatch(add), checkpoint, **run_args)
     return current_ended_sessions(spark, out_root, idle_minutes)

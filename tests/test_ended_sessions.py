@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import duckdb_sql as SQL
 from cohortlens.sources import Tables
-from cohortlens.streaming.ended_sessions import compact_sessions, current_ended_sessions, live_ended_sessions
+from cohortlens.streaming.ended_sessions import PARTS_SCHEMA, current_ended_sessions, live_ended_sessions
 from tests.conftest import assert_same, duck
 
 SCHEMA = "action_id bigint, user_id bigint, session_id string, app_version string, screen_name string, " \
@@ -41,9 +41,10 @@ def test_sessions_end_are_revised_and_open_again(spark):
     assert step(5, [(7, 10, "a", "Tap", "09:30:00")]) == {}
     last = {(10, "a"): ("08:50", "09:30", 40, 4, True), (11, None): ("09:35", "09:35", 0, 1, False), (12, "b"): ("09:35", "09:35", 0, 1, False)}
     assert step(6, [(8, 13, "c", "Tap", "11:00:00")]) == last
-    # A run without new files, a compaction and a new checkpoint change nothing.
+    # A run without new files, micro-batches written twice and a new checkpoint change nothing.
     assert step(7, []) == last
-    compact_sessions(spark, f"{root}/out")
+    spark.read.schema(PARTS_SCHEMA).parquet(f"{root}/out").write.parquet(f"{root}/again")
+    spark.read.parquet(f"{root}/again").write.mode("append").parquet(f"{root}/out")
     assert step(7, []) == last
     assert step(7, [], checkpoint="second") == last
 
