@@ -5,16 +5,15 @@ than the session's own last one. Whether it has ended therefore depends on all
 users' actions: a session ends though its user sends nothing more, and late
 actions may revise a reported session or open it again.
 
-The stream keeps one row of state for each action, so that redelivered copies
-count once however late they come. Each micro-batch adds what its new actions
-contribute to their sessions (least and greatest time, number of actions) to a
-table of parts; no earlier part is read or rewritten. ``current_ended_sessions``
-adds the parts up and lists the sessions that have ended by now.
+Each micro-batch only appends its typed actions to a table; nothing earlier is
+read or rewritten, and the stream keeps no state beyond the files it has read.
+``current_ended_sessions`` folds redelivered copies however late they came, adds
+the actions up and lists the sessions that have ended by now.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import whole_minutes
@@ -25,37 +24,29 @@ from cohortlens.spec import DEFAULT_SPEC, SegmentSpec
 from cohortlens.streaming.live import file_stream, run
 
 PARTS_SCHEMA = (
-    "query string, written_at timestamp, batch bigint, user_id bigint, session_id string, "
-    "first_ts timestamp_ntz, last_ts timestamp_ntz, n_actions bigint, has_attempt boolean"
+    "action_id bigint, received_at timestamp_ntz, user_id bigint, session_id string, app_version string, "
+    "screen_name string, interaction string, ts timestamp_ntz, counts boolean, pressed boolean"
 )
 SESSION = ["user_id", "session_id"]
 
 
-def query_id(spark: SparkSession, checkpoint: str) -> str:
-    """The id that a checkpoint gives to its query."""
-    return spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first().id
-
-
-def _added_up(n_actions: Column, has_attempt: Column) -> list[Column]:
-    return [n_actions.cast("long").alias("n_actions"), F.coalesce(F.bool_or(has_attempt), F.lit(False)).alias("has_attempt")]
-
-
-def _span(first: str, last: str) -> list[Column]:
-    return [F.min(first).alias("first_ts"), F.max(last).alias("last_ts")]
-
-
 def current_ended_sessions(spark: SparkSession, root: str, idle_minutes: int = 30) -> DataFrame:
     """``user_id, session_id, first_ts, last_ts, minutes, n_actions, has_attempt`` of the sessions that have ended by now.
 
-    A null session id is a session of its own for each user. After a start with
-    a new checkpoint, which reads all files again, only that query's parts count.
+    A null session id is a session of its own for each user. An action counts
+    with the values of its earliest delivery, by the rule of ``fold_copies``, so
+    micro-batches written twice and files read again change nothing.
     """
-    parts = stored_rows(spark, root, PARTS_SCHEMA)
-    newest = parts.agg(F.max_by("query", "written_at").alias("query"))  # one row
-    # A micro-batch written twice has the same parts twice.
-    parts = parts.join(newest, "query", "left_semi").dropDuplicates(["batch", *SESSION])
-    sessions = parts.groupBy(*SESSION).agg(*_span("first_ts", "last_ts"), *_added_up(F.sum("n_actions"), F.col("has_attempt")))
-    now = parts.agg(F.max("last_ts").alias("now"))  # one row
+    stored = A.copies_together(stored_rows(spark, root, PARTS_SCHEMA))
+    first = F.min(F.struct("received_at", *A.ACTION_FIELDS, "ts", "counts", "pressed")).alias("action")
+    actions = stored.groupBy("action_id").agg(first).select("action.*").where("counts")
+    sessions = actions.groupBy(*SESSION).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).cast("long").alias("n_actions"),
+        F.bool_or("pressed").alias("has_attempt"),
+    )
+    now = actions.agg(F.max("ts").alias("now"))  # one row
     idle = F.make_dt_interval(mins=F.lit(idle_minutes))
     ended = sessions.join(now, F.col("last_ts") + idle < F.col("now"))
     minutes = whole_minutes("first_ts", "last_ts").alias("minutes")
@@ -72,28 +63,19 @@ def live_ended_sessions(
     spec: SegmentSpec = DEFAULT_SPEC,
     **run_args,
 ) -> DataFrame:
-    """Keep the ended sessions current as action files arrive; return them.
+    """Keep the ended sessions current as action files arrive, in any order; return them.
 
-    Files are to arrive in order of receipt: an action counts with the values of
-    its earliest delivery in the first micro-batch that holds it, by the rule of
-    ``fold_copies``. Actions of internal accounts and those without a readable
-    client time do not count.
+    Actions of accounts that are internal when they arrive and those without a
+    readable client time do not count.
     """
     raw = file_stream(spark, actions_source, USER_ACTIONS_SCHEMA, run_args.pop("files_per_batch", None))
-    # Every row of a micro-batch has the same current time, which a replay repeats: an action
-    # is new if the first and the last micro-batch that held it are the same.
-    actions = A.type_actions(raw).withColumn("batch", F.current_timestamp()).groupBy("action_id").agg(
-        F.min(F.struct("received_at", *A.ACTION_FIELDS, "ts")).alias("action"),
-        F.min("batch").alias("first_batch"),
-        F.max("batch").alias("last_batch"),
-    )
+    internal = A.internal_accounts(staff, spec).distinct().withColumn("internal", F.lit(True))
+    counts = F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("internal").isNull()
+    pressed = F.coalesce(spec.is_press(), F.lit(False))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("first_batch = last_batch").select("action.*")
-        counted = A.exclude_internal(new, staff, spec).where(F.col("ts").isNotNull())
-        parts = counted.groupBy(*SESSION).agg(*_span("ts", "ts"), *_added_up(F.count(F.lit(1)), spec.is_press()))
-        named = parts.select(F.lit(query_id(batch.sparkSession, checkpoint)).alias("query"), F.current_timestamp().alias("written_at"), F.lit(batch_id).cast("long").alias("batch"), "*")
-        named.write.mode("append").parquet(out_root)
+        marked = batch.join(internal, "user_id", "left").select(*A.TYPED_COLUMNS, counts.alias("counts"), pressed.alias("pressed"))
+        marked.write.mode("append").parquet(out_root)
 
-    run(actions.writeStream.outputMode("update").foreachBatch(add), checkpoint, **run_args)
+    run(A.type_actions(raw).writeStream.foreachBatch(add), checkpoint, **run_args)
     return current_ended_sessions(spark, out_root, idle_minutes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -58,3 +59,17 @@ def test_files_in_order_of_receipt_match_sql(spark, data_dir):
         rows.write.parquet(f"{root}/in/{start}")
         live_ended_sessions(spark, f"{root}/in/*", tables.staff_accounts, f"{root}/out", f"{root}/checkpoint")
     assert_same(current_ended_sessions(spark, f"{root}/out"), duck(folder), SQL.LIVE_ENDED_SESSIONS_SQL)
+
+
+def test_order_of_files_makes_no_difference_and_no_state_piles_up(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    staff = spark.createDataFrame([], "user_id bigint, kind string, added_at timestamp_ntz")
+    # Made-up deliveries: the later one of action 1 arrives first and differs from the earlier one.
+    files = [[(1, "late", "10:00:00", "2022-10-03"), (2, "b", "12:00:00", "2022-10-03")], [(1, "early", "09:00:00", "2022-10-02")]]
+    for n, actions in enumerate(files):
+        rows = [(a, 10, s, "2.7.0", "Feed", "Tap", f"2022-10-01 {t}", f"{day} 00:00:00", None) for a, s, t, day in actions]
+        df = spark.createDataFrame(rows, SCHEMA).withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+        df.coalesce(1).write.parquet(f"{root}/in/{n}")
+        found = live_ended_sessions(spark, f"{root}/in/*", staff, f"{root}/out", f"{root}/checkpoint")
+    assert [(r.session_id, r.n_actions) for r in found.collect()] == [("early", 1)]
+    assert not os.path.exists(f"{root}/checkpoint/state")
