@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators import actions as A
 from cohortlens.operators import sessions as SS
+from cohortlens.plans import ingested
 
 PLAIN_JOINS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -30,3 +30,12 @@ def test_rows_of_one_user_are_dealt_to_many_tasks(spark, plain_joins, session):
     assert found.count() == 7202
     per_task = found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert per_task < 7202 / 2
+
+
+def test_log_is_shuffled_once_before_it_is_folded(spark, data_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(ingested, "write_table", lambda df, path: written.append(df) or df)
+    ingested.write_typed_actions(spark, f"{data_dir}/sf0.001")
+    plan = written[0]._jdf.queryExecution().sparkPlan().toString()
+    steps = [line for line in plan.splitlines() if "Aggregate" in line or "Exchange" in line]
+    assert "Exchange" in steps[-1]
