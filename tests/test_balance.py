@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators import actions as A
 from cohortlens.operators import sessions as SS
 from cohortlens.plans import ingested
 
@@ -39,3 +40,37 @@ def test_log_is_shuffled_once_before_it_is_folded(spark, data_dir, monkeypatch):
     plan = written[0]._jdf.queryExecution().sparkPlan().toString()
     steps = [line for line in plan.splitlines() if "Aggregate" in line or "Exchange" in line]
     assert "Exchange" in steps[-1]
+
+
+def _log(spark, rows: str):
+    """A made-up log of 8000 rows, with the columns that ``rows`` sets and plain values in the others."""
+    plain = "'2.7.1' AS app_version, 'Feed' AS screen_name, 'Tap' AS interaction, cast(null as string) AS details"
+    at = "timestamp_ntz'2022-08-01 00:00:00' + make_dt_interval(0, id % 2400)"
+    log = spark.range(8000).selectExpr(*rows.split("; "), *plain.split(", "), f"{at} AS received_at", f"cast({at} AS string) AS created_at")
+    return log.repartition(4, "received_at")
+
+
+def test_typed_table_keeps_a_session_in_one_file(spark, plain_joins, tmp_path):
+    log = _log(spark, "id AS action_id; id % 400 AS user_id; concat('s', id % 400) AS session_id")
+    log = log.withColumn("created_at", F.lit("2022-08-01 10:00:00"))
+    log.write.parquet(f"{tmp_path}/user_actions.parquet")
+    typed = spark.read.parquet(ingested.write_typed_actions(spark, str(tmp_path)))
+    places = typed.select("session_id", F.input_file_name().alias("file")).distinct()
+    assert typed.count() == 8000
+    assert places.count() == 400
+    assert places.select("file").distinct().count() > 1
+
+
+@pytest.mark.parametrize("session", ["'same'", "cast(null as string)"])
+def test_one_session_id_for_all_is_dealt_to_many_tasks(spark, plain_joins, session):
+    log = _log(spark, f"id AS action_id; 0L AS user_id; {session} AS session_id")
+    dealt = A.sessions_together(A.type_actions(log)).groupBy(F.spark_partition_id()).count()
+    assert dealt.agg(F.max("count")).first()[0] < 8000 / 2
+
+
+def test_copies_that_name_several_sessions_are_one_action(spark, tmp_path):
+    log = _log(spark, "id % 5000 AS action_id; id % 7 AS user_id; concat('s', id % 90) AS session_id")
+    log.write.parquet(f"{tmp_path}/user_actions.parquet")
+    typed = spark.read.parquet(ingested.write_typed_actions(spark, str(tmp_path)))
+    assert typed.count() == 5000
+    assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, A.fold_copies(A.type_actions(log)).collect()))
