@@ -74,3 +74,12 @@ def test_copies_that_name_several_sessions_are_one_action(spark, tmp_path):
     typed = spark.read.parquet(ingested.write_typed_actions(spark, str(tmp_path)))
     assert typed.count() == 5000
     assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, A.fold_copies(A.type_actions(log)).collect()))
+
+
+def test_more_ids_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(A, "IDS_A_TASK", 1000, raising=False)
+    for rows in (8000, 40000):
+        ids = spark.range(rows).selectExpr(f"id % {rows - 5} AS action_id")
+        found = A.actions_in_parts(ids)
+        assert sorted(r.action_id for r in found.collect()) == [0, 1, 2, 3, 4]
+        assert found.rdd.getNumPartitions() == rows // 1000 + 1
