@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import actions as A
 from cohortlens.operators import sessions as SS
 from cohortlens.plans import ingested
+from cohortlens.plans.inputs import Inputs
 
 PLAIN_JOINS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -61,6 +64,19 @@ def test_typed_table_keeps_a_session_in_one_file(spark, plain_joins, tmp_path):
     assert places.select("file").distinct().count() > 1
 
 
+def test_log_is_not_sorted_to_find_rows_of_the_segment(spark, plain_joins):
+    log = _log(spark, "id AS action_id; id % 100 AS user_id; concat('s', id) AS session_id")
+    pressed = F.when(F.col("user_id") < 10, "Send Invitation").otherwise("Tap")
+    log = log.withColumn("interaction", pressed).withColumn("screen_name", F.lit("New Invitation"))
+    staff = spark.createDataFrame([], "user_id bigint, kind string")
+    owned = spark.createDataFrame([(3,)], "owner_id bigint")
+    inputs = Inputs(SimpleNamespace(staff_accounts=staff, owned_events=owned), ingested=A.type_actions(log))
+    found = SS.segment_rows(inputs.kept, inputs.segment)
+    assert found.count() == 720
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in next(line for line in plan.splitlines() if "Join" in line)
+
+
 @pytest.mark.parametrize("session", ["'same'", "cast(null as string)"])
 def test_one_session_id_for_all_is_dealt_to_many_tasks(spark, plain_joins, session):
     log = _log(spark, f"id AS action_id; 0L AS user_id; {session} AS session_id")
